@@ -52,9 +52,11 @@ def customer_trusted(customer_landing: DataFrame) -> DataFrame:
     return customer_landing.filter(consents(customer_landing[CONSENT]))
 
 
-def accelerometer_trusted(accelerometer_landing: DataFrame, trusted: DataFrame) -> DataFrame:
+def accelerometer_trusted(
+    accelerometer_landing: DataFrame, trusted: DataFrame, fanout: bool = False
+) -> DataFrame:
     """Phone readings whose user is the email of a trusted customer record."""
-    out = join_semi(accelerometer_landing, trusted, ["user"], ["email"])
+    out = join_semi(accelerometer_landing, trusted, ["user"], ["email"], fanout=fanout)
     return out.select(*names(ACCELEROMETER_COLUMNS))
 
 

@@ -175,9 +175,8 @@ def read_landed_files(spark: SparkSession, folder: str, source: str) -> DataFram
     the file's modification time and ``line_id`` a 64-bit hash of path and line.
     """
     files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(folder)
+        spark.read.option("recursiveFileLookup", True)
+        .text(folder, wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_modification_time").alias("landed_at"),
