@@ -60,7 +60,8 @@ def join_semi(
     Only the right side's distinct keys take part, so a large right side is
     first reduced by a map-side partial aggregate. With ``fanout=True`` the
     result is the literal inner join projected to the left columns: each left
-    row once per matching right row.
+    row once per matching right row. That output is the product per key; the
+    join stays in generated code and AQE splits a key partition that is skewed.
     """
     keys = right.select(*[right[k] for k in right_keys])
     if not fanout:

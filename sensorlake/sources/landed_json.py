@@ -102,7 +102,12 @@ def parse_landed_lines(
     staged = lines.select(*keep)
     for alias, expr in first:
         staged = staged.withColumn(alias, F.expr(expr))
-    return staged.select(*keep, "status", *[F.expr(e).alias(a) for a, e in typed])
+    staged = staged.select(*keep, "status", *[F.expr(e).alias(a) for a, e in typed])
+    # Emit the results through a one-row generator. A later filter on the status
+    # then stays above it; pushed below, Spark would substitute the parse into
+    # the filter once per reference and parse every line many times.
+    results = ["status", *[a for a, _ in typed]]
+    return staged.select(*keep, F.inline(F.array(F.struct(*results))))
 
 
 def ingest(
