@@ -60,12 +60,17 @@ def join_semi(
     Only the right side's distinct keys take part, so a large right side is
     first reduced by a map-side partial aggregate. With ``fanout=True`` the
     result is the literal inner join projected to the left columns: each left
-    row once per matching right row. That output is the product per key; the
-    join stays in generated code and AQE splits a key partition that is skewed.
+    row once per matching right row. That output is the product per key, so the
+    narrow key side is first spread round-robin over all cores of the cluster:
+    whichever side Spark streams through the join, a key with many copies then
+    has its output produced by many tasks (AQE also splits skewed shuffle
+    partitions of a sort-merge join).
     """
     keys = right.select(*[right[k] for k in right_keys])
     if not fanout:
         keys = keys.dropDuplicates()
+    else:
+        keys = keys.repartition(right.sparkSession.sparkContext.defaultParallelism)
     how = "inner" if fanout else "left_semi"
     joined = left.alias("_l").join(keys.alias("_r"), _condition(left_keys, right_keys), how)
     return joined.select(*_cols("_l", left.columns))
