@@ -14,6 +14,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,7 +86,13 @@ def motion_clusters(accel_trusted: DataFrame, k: int = 4, seed: int = 7) -> Data
         *[F.col(a).cast("double").alias(a) for a in AXES]
     )
     features = VectorAssembler(inputCols=AXES, outputCol="features").transform(rows)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
+    # The estimator passes over its input once per iteration; keep the
+    # assembled features (memory, spilling to disk) for the fit.
+    features = features.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
+    finally:
+        features.unpersist()
     labelled = model.transform(features)
     return labelled.groupBy(F.col("cluster").cast("int").alias("cluster")).agg(
         F.count(F.lit(1)).alias("n_readings"),
@@ -116,7 +123,12 @@ def step_model(training: DataFrame, near_cm: int = 100, seed: int = 11, test_fra
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50),
         ]
     )
-    model = pipeline.fit(train)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = pipeline.fit(train)
+        n_train = train.count()
+    finally:
+        train.unpersist()
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
     lr = model.stages[-1]
@@ -125,7 +137,6 @@ def step_model(training: DataFrame, near_cm: int = 100, seed: int = 11, test_fra
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("test_accuracy"),
         F.avg("label").alias("test_step_rate"),
     )
-    n_train = train.count()
     return quality.select(
         F.lit(n_train).cast("bigint").alias("n_train"),
         "n_test",
