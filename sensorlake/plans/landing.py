@@ -8,6 +8,7 @@ tree or kept as a table by the landing service.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +30,13 @@ def ingest_source(
     Bad lines are set aside with their path and line number under
     ``<root>/quarantine/<source>_bad_lines``. Returns the saved good rows.
     """
-    good, bad = landed_json.ingest(lines, source)
-    publish(bad, root, "quarantine", f"{source}_bad_lines", database)
-    return publish(good, root, "landing", f"{source}_landing", database)
+    parsed = landed_json.parse_source(lines, source).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good, bad = landed_json.split_parsed(parsed, source)
+        publish(bad, root, "quarantine", f"{source}_bad_lines", database)
+        return publish(good, root, "landing", f"{source}_landing", database)
+    finally:
+        parsed.unpersist()
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference SQL for jobs whose result plain SQL can state, one file per job.
+"""Oracle SQL for jobs whose result plain SQL can state, one file per job.
 
 Each ``<job>.sql`` reads views named after the landing tables (customer_landing,
 accelerometer_landing, step_trainer_landing, landing_lines) and is written for

@@ -105,36 +105,48 @@ def parse_landed_lines(
     staged = staged.select(*keep, "status", *[F.expr(e).alias(a) for a, e in typed])
     # Emit the results through a one-row generator. A later filter on the status
     # then stays above it; pushed below, Spark would substitute the parse into
-    # the filter once per reference and parse every line many times.
+    # the filter once per use and parse every line many times.
     results = ["status", *[a for a, _ in typed]]
     return staged.select(*keep, F.inline(F.array(F.struct(*results))))
 
 
-def ingest(
+def parse_source(
     lines: DataFrame, source: str, extra_columns: Sequence[tuple[str, str]] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """Good and bad lines of one source from a DataFrame of landed lines.
-
-    ``lines`` has the landed-line columns (line_id, source, path, line_number,
-    landed_at, line). Returns ``(good, bad)``: good is ``line_id`` plus the typed
-    columns of the source (and ``extra_columns``); bad is ``line_id, source, path,
-    line_number, reason``. Blank lines are in neither.
-    """
+) -> DataFrame:
+    """The landed lines of ``source`` with ``status`` and the source's typed columns."""
     columns = list(SOURCE_COLUMNS[source]) + list(extra_columns)
-    parsed = parse_landed_lines(
+    return parse_landed_lines(
         lines.where(F.col("source") == source),
         columns,
         keep=["line_id", "source", "path", "line_number", "landed_at", "line"],
     )
-    good = parsed.where(F.col("status") == STATUS_GOOD).select(
-        "line_id", *[name for name, _ in columns]
-    )
+
+
+def split_parsed(
+    parsed: DataFrame, source: str, extra_columns: Sequence[tuple[str, str]] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """``(good, bad)`` from :func:`parse_source` output; blank lines are in neither."""
+    names = [n for n, _ in list(SOURCE_COLUMNS[source]) + list(extra_columns)]
+    good = parsed.where(F.col("status") == STATUS_GOOD).select("line_id", *names)
     bad = parsed.where(~F.col("status").isin(STATUS_GOOD, STATUS_BLANK)).select(
         "line_id", "source", "path", "line_number", F.col("status").alias("reason")
     )
     return good, bad
 
 
+def ingest(
+    lines: DataFrame, source: str, extra_columns: Sequence[tuple[str, str]] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Good and bad lines of one source from a DataFrame of landed lines.
+
+    ``lines`` has the landed-line columns (line_id, source, path, line_number,
+    landed_at, line). Returns ``(good, bad)``: good is ``line_id`` plus the typed
+    columns of the source (and ``extra_columns``); bad is ``line_id, source, path,
+    line_number, reason``. Blank lines are in neither.
+    """
+    return split_parsed(parse_source(lines, source, extra_columns), source, extra_columns)
+
+
 def parse_all_sources(lines: DataFrame) -> DataFrame:
     """Every landed line of every source with ``status`` and its event time.
 

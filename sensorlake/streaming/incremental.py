@@ -16,7 +16,7 @@ from sensorlake.operators.joins import join_semi
 from sensorlake.plans.zones import customer_curated, customer_trusted
 from sensorlake.schemas import SOURCE_COLUMNS, ddl
 from sensorlake.sources.landed_json import STATUS_BLANK, STATUS_GOOD, parse_landed_lines
-from sensorlake.streaming.feeds import landed_line_stream, read_batches, run_available, write_batch
+from sensorlake.streaming.feeds import each_batch_once, landed_line_stream, read_batches, run_available, write_batch
 
 LINE_KEEP = ["line_id", "source", "path", "line_number", "landed_at", "line"]
 BAD_SCHEMA = "line_id bigint, source string, path string, line_number int, reason string"
@@ -47,7 +47,7 @@ def _gate_stream(
         )
         write_batch(rejected, bad, batch_id)
 
-    run_available(parsed, handle, checkpoint)
+    run_available(parsed, each_batch_once(handle), checkpoint)
 
 
 def gate_accelerometer_files(

@@ -17,7 +17,7 @@ from sensorlake.functions.columns import consents
 from sensorlake.operators.dedup import latest_customer_versions
 from sensorlake.schemas import CONSENT, CUSTOMER_COLUMNS, names
 from sensorlake.sources.landed_json import STATUS_BLANK, STATUS_GOOD, parse_landed_lines
-from sensorlake.streaming.feeds import landed_line_stream, run_available, write_batch
+from sensorlake.streaming.feeds import each_batch_once, landed_line_stream, run_available, write_batch
 
 LINE_KEEP = ["line_id", "source", "path", "line_number", "landed_at", "line"]
 INITIAL_VERSION = -1
@@ -60,7 +60,7 @@ def upsert_customers(
         )
         write_batch(rejected, bad, batch_id)
 
-    run_available(parsed, handle, checkpoint)
+    run_available(parsed, each_batch_once(handle), checkpoint)
     return trusted_customers(spark, state)
 
 

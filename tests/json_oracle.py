@@ -1,4 +1,4 @@
-"""Brute-force reference for the landed-line rules, written with Python's json module."""
+"""Brute-force version of the landed-line rules, written with Python's json module."""
 
 from __future__ import annotations
 

@@ -114,10 +114,10 @@ def test_dedup_customers_idempotent_and_keeps_null_serials(spark):
 def test_python_predicate_equals_column_filter(spark):
     cl, _, _ = fixture.frames(spark)
 
-    def reference_predicate(record):
+    def consent_predicate(record):
         return not (record.get("shareWithResearchAsOfDate", 0) == 0)
 
-    by_udf = filter_python_predicate(cl, reference_predicate)
+    by_udf = filter_python_predicate(cl, consent_predicate)
     by_column = zones.customer_trusted(cl)
     assert sorted(map(tuple, by_udf.collect()), key=str) == sorted(map(tuple, by_column.collect()), key=str)
 

@@ -1,4 +1,4 @@
-"""Each job with reference SQL must return the same rows as DuckDB running that SQL."""
+"""Each job with oracle SQL must return the same rows as DuckDB running that SQL."""
 
 import pytest
 
@@ -61,10 +61,10 @@ def test_every_sql_file_has_a_job():
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql_small(spark, small, name):
+def test_matches_oracle_sql_small(spark, small, name):
     assert_same(JOBS[name](spark, small), small, SQL[name])
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql_odd(spark, odd, name):
+def test_matches_oracle_sql_odd(spark, odd, name):
     assert_same(JOBS[name](spark, odd), odd, SQL[name])
