@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import epoch_ms_date, finite_axes, floor_to, magnitude
 from sensorlake.operators.joins import owner_pairs
-from sensorlake.operators.sessions import sessionize
+from sensorlake.operators.sessions import sessionize, tag_sessions
 from sensorlake.plans.zones import owner_aligned, zone_tables
 from sensorlake.sources import tables
 
@@ -296,3 +296,68 @@ def customer_balance_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def time_join_fanout_by_day(spark: SparkSession, folder: str) -> DataFrame:
     t = zone_tables(spark, folder)
     return fanout_by_day(t["step_trainer_trusted"], t["accelerometer_trusted"], t["customer_curated"])
+
+
+def first_readings_after_consent(
+    trusted: DataFrame, accel_trusted: DataFrame, step_trusted: DataFrame
+) -> DataFrame:
+    """Per trusted serial: consent date, first phone and device readings, and the lags."""
+    pairs = trusted.where(F.col("serialnumber").isNotNull())
+    consent = pairs.groupBy("serialnumber").agg(F.min("sharewithresearchasofdate").alias("consent_start"))
+    first_by_user = accel_trusted.groupBy("user").agg(F.min("timestamp").alias("_first_phone"))
+    phone = (
+        pairs.select("serialnumber", "email")
+        .where(F.col("email").isNotNull())
+        .dropDuplicates()
+        .join(first_by_user, F.col("email") == F.col("user"))
+        .groupBy("serialnumber")
+        .agg(F.min("_first_phone").alias("first_phone_reading"))
+    )
+    device = step_trusted.groupBy("serialnumber").agg(F.min("sensorreadingtime").alias("first_device_reading"))
+    out = consent.join(phone, "serialnumber", "left_outer").join(device, "serialnumber", "left_outer")
+    return out.select(
+        "serialnumber",
+        "consent_start",
+        "first_phone_reading",
+        "first_device_reading",
+        (F.col("first_phone_reading") - F.col("consent_start")).alias("phone_lag_ms"),
+        (F.col("first_device_reading") - F.col("consent_start")).alias("device_lag_ms"),
+    )
+
+
+def session_alignment(
+    accel_trusted: DataFrame, step_trusted: DataFrame, curated: DataFrame, gap_ms: int = 60_000
+) -> DataFrame:
+    """Per phone session: readings, readings with an owned device reading at the same time, rate."""
+    per_time = accel_trusted.where(F.col("timestamp").isNotNull()).groupBy("user", "timestamp").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    tagged = tag_sessions(per_time, "user", "timestamp", gap_ms)
+    owners = owner_pairs(curated)
+    device_times = (
+        step_trusted.select("serialnumber", "sensorreadingtime")
+        .where(F.col("sensorreadingtime").isNotNull())
+        .dropDuplicates()
+        .join(owners, F.col("serialnumber") == F.col("owner_serial"))
+        .select(F.col("owner_email").alias("_e"), F.col("sensorreadingtime").alias("_t"))
+        .dropDuplicates()
+        .withColumn("_hit", F.lit(True))
+    )
+    flagged = tagged.join(
+        device_times, (F.col("user") == F.col("_e")) & (F.col("timestamp") == F.col("_t")), "left_outer"
+    )
+    return flagged.groupBy("user", "session_start").agg(
+        F.max("timestamp").alias("session_end"),
+        F.sum("_n").cast("bigint").alias("n_readings"),
+        F.coalesce(F.sum(F.when(F.col("_hit"), F.col("_n"))), F.lit(0)).cast("bigint").alias("n_aligned"),
+    ).withColumn("aligned_rate", F.try_divide(F.col("n_aligned").cast("double"), F.col("n_readings")))
+
+
+def consent_to_first_reading(spark: SparkSession, folder: str) -> DataFrame:
+    t = zone_tables(spark, folder)
+    return first_readings_after_consent(t["customer_trusted"], t["accelerometer_trusted"], t["step_trainer_trusted"])
+
+
+def session_alignment_quality(spark: SparkSession, folder: str, gap_ms: int = 60_000) -> DataFrame:
+    t = zone_tables(spark, folder)
+    return session_alignment(t["accelerometer_trusted"], t["step_trainer_trusted"], t["customer_curated"], gap_ms)

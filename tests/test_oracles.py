@@ -46,6 +46,8 @@ JOBS = {
     "aggregate_by_time_bucket": activity.aggregate_by_time_bucket,
     "customer_balance_metrics": activity.customer_balance_metrics,
     "time_join_fanout_by_day": activity.time_join_fanout_by_day,
+    "consent_to_first_reading": activity.consent_to_first_reading,
+    "session_alignment_quality": activity.session_alignment_quality,
     "deidentify_customers": release.deidentify_customers,
     "training_table_release": release.training_table_release,
     "write_partitioned_readings": release.write_partitioned_readings,
