@@ -4,6 +4,7 @@ import math
 import tempfile
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from sensorlake.plans import landing
@@ -91,3 +92,38 @@ def test_schema_evolution_appends_firmware(spark, odd, landed):
         classify(r["line"], columns)[1]["firmwareversion"] is not None for r in good_lines
     )
     assert spark.table("evolve_lake.step_trainer_landing").columns == out.columns
+
+
+def _minute_brute(landed, source, key, measures):
+    seen = set()
+    groups = defaultdict(list)
+    for r, status, event in landed:
+        if r["source"] != source or status != "good":
+            continue
+        values = classify(r["line"], SOURCE_COLUMNS[source])[1]
+        if values[key] is None or event is None or _ms(r["landed_at"]) - event > 3_600_000:
+            continue
+        if r["line"] in seen:
+            continue
+        seen.add(r["line"])
+        groups[(values[key], event - event % 60_000)].append(values)
+    out = {}
+    for k, vals in groups.items():
+        means = []
+        for m in measures:
+            xs = [float(np.float32(v[m])) if isinstance(v[m], float) else v[m] for v in vals if v[m] is not None]
+            means.append(round(sum(xs) / len(xs), 6) if xs else None)
+        out[k] = (len(vals), *means)
+    return out
+
+
+def test_minute_streams_match_brute_force(spark, odd, landed):
+    feed = tempfile.mkdtemp(prefix="minute-feed-")
+    tables.landing_lines(spark, odd).repartitionByRange(5, "landed_at", "line_id").write.mode("overwrite").parquet(feed)
+    run = tempfile.mkdtemp(prefix="minute-")
+    phone = live.minute_activity(spark, feed, f"{run}/p", f"{run}/pc", 2)
+    got = {(r[0], r[1]): (r[2], *[None if v is None else round(v, 6) for v in r[3:]]) for r in phone.collect()}
+    assert got == _minute_brute(landed, "accelerometer", "user", ["x", "y", "z"])
+    device = live.device_minute_activity(spark, feed, f"{run}/d", f"{run}/dc", 2)
+    got = {(r[0], r[1]): (r[2], None if r[3] is None else round(r[3], 6)) for r in device.collect()}
+    assert got == _minute_brute(landed, "step_trainer", "serialnumber", ["distancefromobject"])
