@@ -117,5 +117,5 @@ def step_trainer_schema_evolution(
     path = zone_path(root, "landing", "step_trainer_landing")
     spark.sql(f"DROP TABLE IF EXISTS {database}.step_trainer_landing")
     append_evolving(old, database, "step_trainer_landing", path)
-    append_evolving(new, database, "step_trainer_landing", path)
-    return spark.read.parquet(path).select(*names(STEP_TRAINER_COLUMNS), FIRMWARE_COLUMN[0])
+    widened = append_evolving(new, database, "step_trainer_landing", path)
+    return widened.select(*names(STEP_TRAINER_COLUMNS), FIRMWARE_COLUMN[0])
