@@ -121,11 +121,18 @@ def serials_with_several_emails(customers: DataFrame) -> DataFrame:
 
 
 def duplicates(df: DataFrame, table_name: str, keys: list[str]) -> DataFrame:
-    """Row, distinct-row, key and repeated-key counts of one table (one row)."""
+    """Row, distinct-row, key and repeated-key counts of one table (one row).
+
+    The three one-row aggregates are stacked and folded with a grouped ``max``,
+    so no join is needed to put them side by side.
+    """
     label = F.lit(table_name).alias("table_name")
-    rows = df.agg(F.count(F.lit(1)).alias("n_rows")).select(label, "n_rows")
+    none = F.lit(None).cast("bigint")
+    rows = df.agg(F.count(F.lit(1)).alias("n_rows")).select(
+        label, "n_rows", none.alias("n_distinct_rows"), none.alias("n_keys"), none.alias("n_repeated_keys")
+    )
     distinct_rows = df.dropDuplicates().agg(F.count(F.lit(1)).alias("n_distinct_rows")).select(
-        label, "n_distinct_rows"
+        label, none.alias("n_rows"), "n_distinct_rows", none.alias("n_keys"), none.alias("n_repeated_keys")
     )
     present = None
     for k in keys:
@@ -133,19 +140,18 @@ def duplicates(df: DataFrame, table_name: str, keys: list[str]) -> DataFrame:
         present = term if present is None else present & term
     key_counts = df.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     key_stats = key_counts.agg(
-        F.count(F.lit(1)).alias("n_keys"), F.count_if(F.col("_n") >= 2).alias("n_repeated_keys")
-    ).select(label, "n_keys", "n_repeated_keys")
-    return (
-        rows.join(distinct_rows, "table_name")
-        .join(key_stats, "table_name")
-        .select(
-            "table_name",
-            "n_rows",
-            "n_distinct_rows",
-            (F.col("n_rows") - F.col("n_distinct_rows")).alias("n_exact_copies"),
-            "n_keys",
-            F.col("n_repeated_keys").cast("bigint"),
-        )
+        F.count(F.lit(1)).alias("n_keys"), F.count_if(F.col("_n") >= 2).cast("bigint").alias("n_repeated_keys")
+    ).select(label, none.alias("n_rows"), none.alias("n_distinct_rows"), "n_keys", "n_repeated_keys")
+    folded = rows.unionByName(distinct_rows).unionByName(key_stats).groupBy("table_name").agg(
+        *[F.max(c).alias(c) for c in ["n_rows", "n_distinct_rows", "n_keys", "n_repeated_keys"]]
+    )
+    return folded.select(
+        "table_name",
+        "n_rows",
+        "n_distinct_rows",
+        (F.col("n_rows") - F.col("n_distinct_rows")).alias("n_exact_copies"),
+        "n_keys",
+        "n_repeated_keys",
     )
 
 
