@@ -83,3 +83,38 @@ def test_upsert_keeps_latest_consenting_versions(spark, odd):
     assert sorted(map(tuple, got.select(*key).collect()), key=str) == sorted(
         map(tuple, want.select(*key).collect()), key=str
     )
+
+
+def _drop_last_commit(checkpoint):
+    import os
+
+    commits = sorted((int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit()))
+    os.remove(f"{checkpoint}/commits/{commits[-1]}")
+    crc = f"{checkpoint}/commits/.{commits[-1]}.crc"
+    if os.path.exists(crc):
+        os.remove(crc)
+    return commits[-1]
+
+
+def test_restart_after_crash_before_commit_repeats_nothing(spark, odd):
+    lines, feed, files = _feed_parts(spark, odd, 4)
+    cl = tables.customer_landing(spark, odd)
+    run = tempfile.mkdtemp(prefix="crash-")
+    _copy(feed, files, f"{run}/feed")
+    args = (spark, f"{run}/feed", cl, f"{run}/out", f"{run}/bad", f"{run}/ckpt", 1)
+    before = sorted(map(tuple, incremental.gate_accelerometer_files(*args).collect()), key=str)
+    replayed = _drop_last_commit(f"{run}/ckpt")
+    after = sorted(map(tuple, incremental.gate_accelerometer_files(*args).collect()), key=str)
+    assert replayed >= 1 and before == after
+
+
+def test_upsert_restart_after_crash_before_commit(spark, odd):
+    lines, feed, files = _feed_parts(spark, odd, 4)
+    cl = tables.customer_landing(spark, odd)
+    run = tempfile.mkdtemp(prefix="upsert-crash-")
+    _copy(feed, files, f"{run}/feed")
+    args = (spark, cl, f"{run}/feed", f"{run}/state", f"{run}/bad", f"{run}/ckpt", 1)
+    before = sorted(map(tuple, upsert.upsert_customers(*args).collect()), key=str)
+    _drop_last_commit(f"{run}/ckpt")
+    after = sorted(map(tuple, upsert.upsert_customers(*args).collect()), key=str)
+    assert before == after
