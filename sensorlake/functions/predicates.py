@@ -16,24 +16,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-class CaseInsensitiveRecord(Mapping):
-    """A read-only record whose keys match whatever their case.
+def case_insensitive_record_type() -> type:
+    """A read-only record type whose keys match whatever their case.
 
     Null fields are absent, so ``record.get(key, default)`` returns the default
-    for them, as a record parsed from JSON without the key would.
+    for them, as a record parsed from JSON without the key would. The class is
+    built inside a function so that it travels with the UDF to Python workers
+    that do not have this package installed.
     """
 
-    def __init__(self, values: dict[str, Any]):
-        self._values = {k.lower(): v for k, v in values.items() if v is not None}
+    class CaseInsensitiveRecord(Mapping):
+        def __init__(self, values: dict[str, Any]):
+            self._values = {k.lower(): v for k, v in values.items() if v is not None}
 
-    def __getitem__(self, key: str) -> Any:
-        return self._values[key.lower()]
+        def __getitem__(self, key: str) -> Any:
+            return self._values[key.lower()]
 
-    def __iter__(self):
-        return iter(self._values)
+        def __iter__(self):
+            return iter(self._values)
 
-    def __len__(self) -> int:
-        return len(self._values)
+        def __len__(self) -> int:
+            return len(self._values)
+
+    return CaseInsensitiveRecord
 
 
 def filter_python_predicate(
@@ -42,15 +47,16 @@ def filter_python_predicate(
     """Keep the rows for which ``predicate(record)`` is true.
 
     A ``Column`` predicate is applied natively. A Python function runs in an
-    Arrow-batched pandas UDF over the whole row; it sees each row as a
-    :class:`CaseInsensitiveRecord`.
+    Arrow-batched pandas UDF over the whole row; it sees each row as a read-only
+    mapping whose keys match whatever their case.
     """
     if isinstance(predicate, Column):
         return df.filter(predicate)
+    record = case_insensitive_record_type()
 
     @F.pandas_udf(T.BooleanType())
     def keep(rows: pd.DataFrame) -> pd.Series:
         records = rows.astype(object).where(rows.notna(), None).to_dict("records")
-        return pd.Series([bool(predicate(CaseInsensitiveRecord(r))) for r in records])
+        return pd.Series([bool(predicate(record(r))) for r in records])
 
     return df.filter(keep(F.struct(*[df[c] for c in df.columns])))
