@@ -56,10 +56,17 @@ def parse_expressions(
     """
     first = [
         ("_blank", f"coalesce(regexp_like({line}, '^(?U)\\\\s*$'), true)"),
+        # The variant parser stops after the first complete value and ignores what
+        # follows, so the line is parsed inside two wrappers: `[line]` must hold
+        # exactly one value and `[line,1]` exactly two ending in 1. Text after the
+        # object (a second object, a comma, junk) breaks one of the two.
+        ("_one", f"try_variant_get(try_parse_json(concat('[', {line}, ']')), '$', 'array<variant>')"),
+        ("_two", f"try_variant_get(try_parse_json(concat('[', {line}, ',1]')), '$', 'array<variant>')"),
         (
             "_object",
-            f"CASE WHEN regexp_like({line}, '\\\\}}(?U)\\\\s*$') "
-            f"THEN try_variant_get(try_parse_json({line}), '$', 'map<string,variant>') END",
+            "CASE WHEN array_size(_one) = 1 AND array_size(_two) = 2 "
+            "AND try_variant_get(_two[1], '$', 'int') = 1 "
+            "THEN try_variant_get(_one[0], '$', 'map<string,variant>') END",
         ),
         (
             "_shape",

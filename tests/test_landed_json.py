@@ -30,6 +30,11 @@ CASES = [
     ('{"user": "a", "x": "NaN"}', "bad"),
     ("[1, 2]", "bad"),
     ('{"user": "a"} trailing', "bad"),
+    ('{"user": "a"}{"user": "b"}', "bad"),
+    ('{"user": "a"}, {"user": "b"}', "bad"),
+    ('{"user": "a"}], [{"user": "b"}', "bad"),
+    ('{"user": "a"},1], [3', "bad"),
+    ('  {"user": "a"}  ', "good"),
     ('{"user": null, "timeStamp": null}', "good"),
 ]
 
