@@ -1,11 +1,15 @@
 """Merging landed customer records into the customer table by serial number.
 
-The merge state is the latest version of every serial (consenting or not), kept
-as one folder per applied micro-batch: batch ``n`` reads version ``n-1``, adds
-the batch's good customer lines, keeps each serial's latest version and writes
-version ``n``. A replayed batch rewrites the same version from the same input.
-``customer_trusted`` is the consenting part of the newest version, so an update
-that withdraws consent deletes the customer and a later consent re-inserts it.
+Merge-on-read: each micro-batch appends only its good customer lines, as an
+idempotent delta folder ``deltas/batch_id=<n>``. The state's base holds the
+latest version of every serial (consenting or not) as of some batch ``m``
+(``base=<m>``). The current table is the latest version per serial over the
+base and the deltas newer than ``m``; at the end of every run the deltas are
+folded into a new base, so a micro-batch costs the size of the batch and the
+full table is rewritten once per run. ``customer_trusted`` is the consenting
+part, so an update that withdraws consent deletes the customer and a later
+consent re-inserts it. Latest-version merging is order-free, so replays and
+any split of files into runs give the same table.
 """
 
 from __future__ import annotations
@@ -17,14 +21,18 @@ from sensorlake.functions.columns import consents
 from sensorlake.operators.dedup import latest_customer_versions
 from sensorlake.schemas import CONSENT, CUSTOMER_COLUMNS, names
 from sensorlake.sources.landed_json import STATUS_BLANK, STATUS_GOOD, parse_landed_lines
-from sensorlake.streaming.feeds import each_batch_once, landed_line_stream, run_available, write_batch
+from sensorlake.streaming.feeds import BATCH_COLUMN, each_batch_once, landed_line_stream, run_available, write_batch
 
 LINE_KEEP = ["line_id", "source", "path", "line_number", "landed_at", "line"]
-INITIAL_VERSION = -1
+INITIAL_BASE = -1
 
 
-def _version(state: str, n: int) -> str:
-    return f"{state.rstrip('/')}/version={n}"
+def _base(state: str, n: int) -> str:
+    return f"{state.rstrip('/')}/base={n}"
+
+
+def _deltas(state: str) -> str:
+    return f"{state.rstrip('/')}/deltas"
 
 
 def merge_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -43,55 +51,62 @@ def upsert_customers(
     max_files_per_trigger: int = 16,
 ) -> DataFrame:
     """Apply landed customer lines to the customer state; return the consenting customers."""
-    initial = _version(state, INITIAL_VERSION)
-    if not _has_version(spark, initial):
-        latest_customer_versions(customers.select(*names(CUSTOMER_COLUMNS))).write.mode("overwrite").parquet(initial)
+    if not _complete(spark, state, "base="):
+        latest_customer_versions(customers.select(*names(CUSTOMER_COLUMNS))).write.mode("overwrite").parquet(
+            _base(state, INITIAL_BASE)
+        )
 
     lines = landed_line_stream(spark, feed, max_files_per_trigger).where(F.col("source") == "customer")
     parsed = parse_landed_lines(lines, CUSTOMER_COLUMNS, keep=LINE_KEEP)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good = batch.where(F.col("status") == STATUS_GOOD)
-        previous = _latest_version_before(spark, state, batch_id)
-        merged = merge_latest(spark.read.parquet(_version(state, previous)), good)
-        merged.write.mode("overwrite").parquet(_version(state, batch_id))
+        good = batch.where(F.col("status") == STATUS_GOOD).select(*names(CUSTOMER_COLUMNS))
+        write_batch(good, _deltas(state), batch_id)
         rejected = batch.where(~F.col("status").isin(STATUS_GOOD, STATUS_BLANK)).select(
             "line_id", "source", "path", "line_number", F.col("status").alias("reason")
         )
         write_batch(rejected, bad, batch_id)
 
     run_available(parsed, each_batch_once(handle), checkpoint)
+    compact(spark, state)
     return trusted_customers(spark, state)
 
 
+def current_versions(spark: SparkSession, state: str) -> DataFrame:
+    """Latest version per serial over the newest base and the deltas after it."""
+    base_n = max(_complete(spark, state, "base="), default=INITIAL_BASE)
+    base = spark.read.parquet(_base(state, base_n))
+    if not _complete(spark, _deltas(state), f"{BATCH_COLUMN}="):
+        return base.select(*names(CUSTOMER_COLUMNS))
+    newer = spark.read.parquet(_deltas(state)).where(F.col(BATCH_COLUMN) > base_n)
+    return merge_latest(base, newer)
+
+
+def compact(spark: SparkSession, state: str) -> None:
+    """Fold the deltas into a new base ``base=<newest batch>`` if there are newer ones."""
+    base_n = max(_complete(spark, state, "base="), default=INITIAL_BASE)
+    newest = max(_complete(spark, _deltas(state), f"{BATCH_COLUMN}="), default=INITIAL_BASE)
+    if newest > base_n:
+        current_versions(spark, state).write.mode("overwrite").parquet(_base(state, newest))
+
+
 def trusted_customers(spark: SparkSession, state: str) -> DataFrame:
-    """Consenting latest versions from the newest complete state version."""
-    newest = _latest_version_before(spark, state, None)
-    latest = spark.read.parquet(_version(state, newest))
+    """The consenting latest versions: the customer_trusted table."""
+    latest = current_versions(spark, state)
     return latest.where(consents(F.col(CONSENT))).select(*names(CUSTOMER_COLUMNS))
 
 
-def _versions(spark: SparkSession, state: str) -> list[int]:
+def _complete(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers ``n`` of the ``<prefix><n>`` subfolders of ``folder`` that finished writing."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(state)
+    root = jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(conf)
     if not fs.exists(root):
         return []
     found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name[len(prefix):]))
     return sorted(found)
-
-
-def _has_version(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _latest_version_before(spark: SparkSession, state: str, batch_id: int | None) -> int:
-    versions = [v for v in _versions(spark, state) if batch_id is None or v < batch_id]
-    return max(versions) if versions else INITIAL_VERSION

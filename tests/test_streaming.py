@@ -118,3 +118,21 @@ def test_upsert_restart_after_crash_before_commit(spark, odd):
     _drop_last_commit(f"{run}/ckpt")
     after = sorted(map(tuple, upsert.upsert_customers(*args).collect()), key=str)
     assert before == after
+
+
+def test_upsert_split_into_runs_equals_one_run(spark, odd):
+    lines, feed, files = _feed_parts(spark, odd, 6)
+    cl = tables.customer_landing(spark, odd)
+    one = tempfile.mkdtemp(prefix="upsert-one-")
+    _copy(feed, files, f"{one}/feed")
+    whole = upsert.upsert_customers(spark, cl, f"{one}/feed", f"{one}/state", f"{one}/bad", f"{one}/ckpt", 2)
+    split = tempfile.mkdtemp(prefix="upsert-split-")
+    args = (spark, cl, f"{split}/feed", f"{split}/state", f"{split}/bad", f"{split}/ckpt", 1)
+    _copy(feed, files[:3], f"{split}/feed")
+    upsert.upsert_customers(*args)
+    _copy(feed, files[3:], f"{split}/feed")
+    parts = upsert.upsert_customers(*args)
+    key = ["serialnumber", "lastupdatedate", "sharewithresearchasofdate"]
+    assert sorted(map(tuple, whole.select(*key).collect()), key=str) == sorted(
+        map(tuple, parts.select(*key).collect()), key=str
+    )
