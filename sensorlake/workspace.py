@@ -1,8 +1,8 @@
 """Shared scratch space for checkpoints, stream state and intermediate tables.
 
 On a cluster the session names a shared folder in ``spark.checkpoint.dir``; every
-folder this library writes for its own use goes below it. Only when the setting
-is missing (a local session, as in tests) is a fresh local folder created and set.
+folder this library writes for its own use goes below it. Only a local session
+that names none gets a fresh local folder.
 """
 
 from __future__ import annotations
@@ -10,17 +10,18 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting a fresh local one only if unset."""
+    """The session's checkpoint folder; a local session without one gets a fresh folder."""
     root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="sensorlake-checkpoint-")
-        spark.conf.set(CHECKPOINT_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -29,3 +30,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path below the checkpoint root (not created yet)."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet in shared scratch space and read back.
+
+    Cuts the lineage: what reads the result survives lost executors without
+    repeating the work above it. The folder stays until the scratch space is cleared.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
