@@ -10,32 +10,31 @@ and a sequence may take pieces from two partitions.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.rows import slices, texts_of
+from sensorlake.llm.rows import ranges, slices
 from sensorlake.sources.tables import read_table
 from sensorlake.workspace import saved
 
 TOKEN_ROWS = "part int, doc_id long, first long, doc_tokens long, ids binary"
 PIECE_ROWS = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-#: White space to Python's ``split`` but not to tokenizers; texts that hold it are encoded whole.
-SEPARATORS = re.compile("[\x1c-\x1f]")
+END_OF_WORD = "</w>"
 
 
 class ChunkEncoder:
     """Token ids of texts, encoded by white-space separated chunk and remembered.
 
-    Only for tokenizers that drop white space and never join text across it. The
-    memory is bounded by ``most`` chunks.
+    Only for tokenizers that fold case, drop white space and never join text across
+    it. The memory is bounded by ``most`` chunks.
     """
 
     def __init__(self, tokenizer: str, most: int = 500_000):
@@ -43,35 +42,60 @@ class ChunkEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most, self.known = Tokenizer.from_str(tokenizer), most, {}
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.marks = dict(zip(",.", self._encode([",", "."]), strict=True))
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(x.ids, self.dtype).tobytes() for x in found]
-
-    @staticmethod
-    def _stem(chunk: str) -> tuple[str, str]:
-        """The chunk without a final comma or full stop after a letter, in lower case if it is ASCII."""
-        word, mark = (chunk[:-1], chunk[-1]) if chunk[-1] in ",." and chunk[-2:-1].isalpha() else (chunk, "")
-        return (word.lower() if word.isascii() and word.isalpha() else word), mark
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        known = self.known
-        if len(known) > self.most:
-            known.clear()
-        whole = {i for i, x in enumerate(texts) if SEPARATORS.search(x)}
-        chunks = [[] if i in whole else x.split() for i, x in enumerate(texts)]
-        new = {c: self._stem(c) for c in {c for row in chunks for c in row} if c not in known}
-        words = list({word for word, _ in new.values() if word not in known})
-        known.update(zip(words, self._encode(words), strict=True))
-        for chunk, (word, mark) in new.items():
-            if chunk != word:
-                known[chunk] = known[word] + self.marks[mark] if mark else known[word]
-        out = [b"".join(map(known.__getitem__, row)) for row in chunks]
-        for i in whole:
-            out[i] = self._encode([texts[i]])[0]
-        return out
+        vocabulary = self.tokenizer.get_vocab()
+        self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(END_OF_WORD)]] = True
+
+    def _learn(self, chunks: list[str], joined: bool) -> None:
+        """Remember the ids of ``chunks``; words of letters alone may be encoded many at a time."""
+        texts = [" ".join(chunks[i : i + 1000]) for i in range(0, len(chunks), 1000)] if joined else chunks
+        found = [np.array(x.ids, self.dtype) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        if joined and chunks:
+            ids = np.concatenate(found)
+            cuts = (np.flatnonzero(self.ends_word[ids]) + 1) * ids.itemsize
+            if len(cuts) != len(chunks):  # a tokenizer that doesn't mark the ends of words
+                return self._learn(chunks, False)
+            raw = ids.tobytes()
+            self.known.update(zip(chunks, (raw[a:b] for a, b in zip([0, *cuts[:-1]], cuts, strict=True)), strict=True))
+        else:
+            self.known.update(zip(chunks, (x.tobytes() for x in found), strict=True))
+        return None
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts one after the other, and the number of ids of each text."""
+        lists = pc.ascii_split_whitespace(texts)
+        coded = lists.flatten().dictionary_encode()
+        chunks = coded.dictionary
+        # Case and a final comma or full stop make no new word: fold them before looking up.
+        folds = pc.invert(pc.match_substring_regex(chunks, r"\p{M}|<\|"))
+        chunks = pc.if_else(folds, pc.ascii_lower(chunks), chunks)
+        marked = pc.match_substring_regex(chunks, r"\p{L}[.,]$")
+        full_stop = pc.ends_with(chunks, ".").to_numpy(zero_copy_only=False)
+        stems = pc.if_else(marked, pc.utf8_slice_codeunits(chunks, 0, -1), chunks).dictionary_encode()
+        words = pa.concat_arrays([stems.dictionary, pa.array([",", "."], stems.dictionary.type)])
+        if len(self.known) > self.most:
+            self.known.clear()
+        names = words.to_numpy(zero_copy_only=False).tolist()
+        new = pa.array([w for w in names if w not in self.known], words.type)
+        letters = pc.match_substring_regex(new, r"^\p{L}+$")
+        self._learn(new.filter(letters).to_numpy(zero_copy_only=False).tolist(), True)
+        self._learn(new.filter(pc.invert(letters)).to_numpy(zero_copy_only=False).tolist(), False)
+
+        held = list(map(self.known.__getitem__, names))
+        flat = np.frombuffer(b"".join(held), self.dtype)
+        sizes = np.fromiter(map(len, held), np.int64, len(held)) // self.dtype.itemsize
+        starts = np.cumsum(sizes) - sizes
+        which = coded.indices.to_numpy()
+        marked = marked.to_numpy(zero_copy_only=False)[which]
+        at = np.arange(len(which)) + np.cumsum(marked) - marked  # where each chunk begins, counted in words
+        sequence = np.empty(len(which) + int(marked.sum()), np.int64)
+        sequence[at] = stems.indices.to_numpy()[which]
+        sequence[at[marked] + 1] = len(names) - 2 + full_stop[which[marked]]
+        ids = flat[ranges(starts[sequence], sizes[sequence])]
+        ends = np.concatenate([[0], np.cumsum(sizes[sequence])])
+        firsts = np.append(at, len(sequence))[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
+        return ids, np.diff(ends[firsts])
 
 
 @lru_cache(maxsize=1)
@@ -85,18 +109,20 @@ def token_rows(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)  # one vocabulary file
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, first, encode = TaskContext.get().partitionId(), 0, encoder(shared.value)
-        end = np.array([end_id], encode.dtype).tobytes()
-        for batch in slices(batches):
-            ids = [x + end for x in encode.encode(texts_of(batch))]
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // encode.dtype.itemsize
-            firsts = first + np.cumsum(sizes) - sizes
-            first += int(sizes.sum())
+        part, first, encoding = TaskContext.get().partitionId(), 0, encoder(shared.value)
+        for batch in slices(batches, 8_000_000):
+            ids, sizes = encoding.encode(pc.fill_null(batch.column("text"), ""))
+            ids = np.insert(ids, np.cumsum(sizes), end_id)
+            sizes += 1
+            ends = np.cumsum(sizes)
+            cuts = pa.array(np.append(0, ends) * ids.itemsize, pa.int64())
+            held = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, cuts.buffers()[1], pa.py_buffer(ids)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(ids), part, np.int32)), batch.column("doc_id").cast(pa.int64()),
-                 pa.array(firsts), pa.array(sizes), pa.array(ids, pa.binary())],
+                [pa.array(np.full(len(sizes), part, np.int32)), batch.column("doc_id").cast(pa.int64()),
+                 pa.array(first + ends - sizes), pa.array(sizes), held.cast(pa.binary())],
                 names=["part", "doc_id", "first", "doc_tokens", "ids"],
             )
+            first += int(sizes.sum())
 
     return documents.select("doc_id", "text").mapInArrow(tokenize, TOKEN_ROWS)
 
