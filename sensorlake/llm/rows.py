@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
 
 #: Bytes of a text to those of its words: A-Z in lower case, what is no letter, digit or non-ASCII byte as a space.
 WORD_BYTES = bytes(
@@ -40,6 +42,17 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.translate(WORD_BYTES).split()
 
 
+def word_ids(texts: list[bytes], vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in ``vocabulary`` of all plain words of the texts, -1 for others, and each text's first and last + 1.
+
+    A text may have an empty word, -1, at its start and at its end.
+    """
+    spaced = pa.array([x.translate(WORD_BYTES) for x in texts], pa.binary()).cast(pa.string())
+    lists = pc.ascii_split_whitespace(spaced)
+    found = pc.fill_null(pc.index_in(lists.flatten(), vocabulary), -1)
+    return found.to_numpy().astype(np.int64), lists.offsets.to_numpy()
+
+
 class WordHashes(dict):
     """64-bit hashes of words, remembered up to a number of words."""
 
@@ -76,3 +89,28 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
     return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
+
+
+def add_columns(
+    rows: DataFrame,
+    added: dict[str, str],
+    compute: Callable[[pa.RecordBatch], list[list]],
+    most_bytes: int = 4_000_000,
+) -> DataFrame:
+    """``rows`` with columns that ``compute`` makes, a slice at a time, in the order and types of ``added``.
+
+    All columns are kept, whatever their names; those named as an added one are replaced.
+    """
+    from pyspark.sql.pandas.types import to_arrow_type
+    from pyspark.sql.types import StructType
+
+    kept = rows.drop(*added)
+    types = [to_arrow_type(f.dataType) for f in StructType.fromDDL(", ".join(f"{k} {v}" for k, v in added.items()))]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, most_bytes):
+            new = [pa.array(x, t) for x, t in zip(compute(batch), types, strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*batch.schema.names, *added])
+
+    ddl = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema]
+    return kept.mapInArrow(run, ", ".join([*ddl, *(f"{k} {v}" for k, v in added.items())]))

@@ -12,13 +12,12 @@ import base64
 import binascii
 import json
 import re
-from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.rows import slices, texts_of
+from sensorlake.llm.rows import add_columns
 from sensorlake.sources.tables import read_table
 
 #: Kinds of spans in the order in which spans with the same start are listed.
@@ -135,24 +134,13 @@ def find_secrets(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
     stays null; repeated rows are scanned each.
     """
 
-    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            texts, nulls = texts_of(batch), batch.column("text").is_null().to_pylist()
-            spans = [secret_spans(x) for x in texts]
-            clean = [
-                None if null else redacted(x, s, mark) if s else x
-                for x, s, null in zip(texts, spans, nulls, strict=True)
-            ]
-            rows = [[{"kind": k, "start": a, "end": b} for a, k, b in s] for s in spans]
-            kind = pa.list_(pa.struct([(n, pa.int32()) for n in ("kind", "start", "end")]))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(rows, kind), pa.array(clean, pa.string())],
-                names=[*batch.schema.names, "secrets", "redacted_text"],
-            )
-
-    kept = documents.drop("secrets", "redacted_text")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(scan, f"{schema}, secrets {SPANS}, redacted_text string")
+    def scan(batch: pa.RecordBatch) -> list[list]:
+        texts = batch.column("text").to_pylist()
+        spans = [secret_spans(x or "") for x in texts]
+        clean = [redacted(x, s, mark) if s else x for x, s in zip(texts, spans, strict=True)]
+        return [[[{"kind": k, "start": a, "end": b} for a, k, b in s] for s in spans], clean]
+
+    return add_columns(documents, {"secrets": SPANS, "redacted_text": "string"}, scan)
 
 
 def spans_text(spans: Column, kinds: tuple[str, ...]) -> Column:
