@@ -32,7 +32,7 @@ def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     return [x or "" for x in batch.column(column).to_pylist()]
 
 
-def bytes_of(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
+def bytes_of(batch: pa.RecordBatch | pa.Table, column: str = "text") -> list[bytes]:
     """The texts of a slice as UTF-8; a null text is an empty one."""
     return [x or b"" for x in batch.column(column).cast(pa.binary()).to_pylist()]
 
@@ -70,6 +70,28 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words between ASCII white space, and where each text's words start and end."""
+    lists = pc.ascii_split_whitespace(pa.array([x.strip() for x in texts], pa.binary()).cast(pa.string()))
+    coded = lists.flatten().dictionary_encode()
+    words = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    real = np.array([len(w) > 0 for w in words], bool)[coded.indices.to_numpy()]  # an empty text has one empty word
+    ends = np.concatenate([[0], np.cumsum(real)])[lists.offsets.to_numpy()]
+    return hashes[coded.indices.to_numpy()][real], ends
+
+
+def byte_planes(values: np.ndarray) -> bytes:
+    """Sorted numbers as differences, all first bytes before all second ones, which compresses well."""
+    steps = np.diff(values, prepend=values.dtype.type(0))
+    return steps.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def from_byte_planes(data: bytes, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(dtype).ravel(), dtype=dtype)
+
+
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """A 64-bit hash of each run of ``size`` word hashes; none if there are fewer words."""
     n = len(words) - size + 1
