@@ -17,39 +17,30 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.repeats import GROUP_BYTES, dealt, group_of
-from sensorlake.llm.rows import bytes_of, from_byte_planes, slices
+from sensorlake.llm.rows import bytes_of, from_byte_planes, hashed_words, slices
 from sensorlake.sources.tables import read_table
 from sensorlake.workspace import saved
 
-CLASSES = 32  # the last one holds only the end of a text
+CLASSES = 16  # the last one holds only the end of a text
 FEATURES = 1 << 12
 END = np.uint64(0xA5A5A5A5A5A5A5A0 | (CLASSES - 1))
 BATCH = 8192
 RATE = 0.3
 
 
-def token_hash(word: bytes) -> int:
-    """A hash of a word whose last five bits are its class, which depends on the word's end."""
-    kind = xxhash.xxh3_64_intdigest(word[-2:]) % (CLASSES - 1)
-    return xxhash.xxh3_64_intdigest(word) & ~(CLASSES - 1) | kind
-
-
 def tokens_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed tokens of texts in lower case, each text with its end, and where the texts start and end."""
-    lists = pc.ascii_split_whitespace(pa.array([x.lower().strip() for x in texts], pa.binary()).cast(pa.string()))
-    coded = lists.flatten().dictionary_encode()
-    words = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(token_hash, words), np.uint64, len(words))
-    which = coded.indices.to_numpy()
-    real = np.array([len(w) > 0 for w in words], bool)[which]  # an empty text has one empty word
-    ends = np.concatenate([[0], np.cumsum(real)])[lists.offsets.to_numpy()]
-    return np.insert(hashes[which][real], ends[1:], END), ends + np.arange(len(ends))
+    """The hashed tokens of texts in lower case, each text with its end, and where the texts start and end.
+
+    The last bits of a hash are the token's class, which depends on the word's last two bytes.
+    """
+    hashes, tails, ends = hashed_words([x.lower() for x in texts])
+    kinds = (tails.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(CLASSES - 1)
+    hashes = hashes & ~np.uint64(CLASSES - 1) | kinds
+    return np.insert(hashes, ends[1:], END), ends + np.arange(len(ends))
 
 
 def features_of(tokens: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -77,6 +68,12 @@ def class_logs(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return sums - np.log(np.exp(sums).sum(axis=1, keepdims=True))
 
 
+def step(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, slopes: np.ndarray) -> None:
+    slopes = slopes / np.float32(np.sqrt(BATCH))
+    squares[rows] += slopes**2
+    weights[rows] -= np.float32(RATE) * slopes / np.sqrt(squares[rows] + np.float32(1e-6))
+
+
 def descend(weights: np.ndarray, squares: np.ndarray, tokens: np.ndarray, ends: np.ndarray) -> None:
     """Gradient steps over the tokens, scaled for each weight by its past gradients."""
     features, kinds = features_of(tokens, ends), (tokens & np.uint64(CLASSES - 1)).astype(np.int64)
@@ -84,13 +81,11 @@ def descend(weights: np.ndarray, squares: np.ndarray, tokens: np.ndarray, ends:
         rows, kind = features[:, k : k + BATCH], kinds[k : k + BATCH]
         slope = np.exp(class_logs(weights, rows))
         slope[np.arange(len(kind)), kind] -= 1
-        for row in rows:
+        step(weights, squares, np.zeros(1, np.int64), slope.sum(axis=0, keepdims=True))  # the feature all tokens have
+        for row in rows[1:]:
             order = np.argsort(row, kind="stable")
             firsts = np.flatnonzero(np.diff(row[order], prepend=-1))
-            touched = row[order][firsts]
-            total = np.add.reduceat(slope[order], firsts, axis=0) / np.float32(np.sqrt(BATCH))
-            squares[touched] += total**2
-            weights[touched] -= np.float32(RATE) * total / np.sqrt(squares[touched] + np.float32(1e-6))
+            step(weights, squares, row[order][firsts], np.add.reduceat(slope[order], firsts, axis=0))
 
 
 def train(texts: DataFrame, rounds: int) -> np.ndarray:
@@ -146,7 +141,7 @@ def count_tokens(texts: DataFrame, ranges: int) -> DataFrame:
     )
 
 
-def score_texts(documents: DataFrame, training: Column, rounds: int = 2) -> DataFrame:
+def score_texts(documents: DataFrame, training: Column, rounds: int = 1) -> DataFrame:
     """``(doc_id, n_tokens, n_known, train_tokens, base_score, score)`` for each row of ``documents``.
 
     Learns from the rows where ``training`` holds. Tokens are words between ASCII

@@ -242,6 +242,18 @@ def near_copies(
     )
 
 
+def keep_one_of_each(documents: DataFrame) -> DataFrame:
+    """``documents`` with one document of each class of near copies, the one with the smallest doc_id.
+
+    All columns are kept. Repeated rows of one document stay once; rows with a null
+    doc_id cannot be told apart and stay.
+    """
+    dropped = near_copies(documents).where("class_id <> doc_id").select("doc_id").distinct()
+    text = "_text_hash"
+    left = documents.join(dropped, "doc_id", "left_anti").withColumn(text, F.xxhash64("text"))
+    return left.dropDuplicates(["doc_id", text]).drop(text)
+
+
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies of every document and how many documents it is linked to."""
     return near_copies(read_table(spark, folder, "documents"))

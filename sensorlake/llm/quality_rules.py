@@ -129,6 +129,31 @@ def rate_documents(documents: DataFrame, worst_rate: float = 0.5) -> DataFrame:
     return joined.select("doc_id", *MEASURES, "base_failed", kept.alias("kept"), F.col("rate").alias("host_fail_rate"))
 
 
+def keep_good_documents(documents: DataFrame, worst_rate: float = 0.5, broadcast_hosts: int = 100_000) -> DataFrame:
+    """The rows of ``documents`` that ``rate_documents`` keeps, with all their columns.
+
+    The bad hosts go to every task if there are at most ``broadcast_hosts`` of them;
+    more are joined by shuffling.
+    """
+    strict = F.lit(False)
+    for rule in rules(F.col("m")).values():
+        strict = strict | rule
+    rated = saved(
+        documents.select(
+            F.struct(*documents.columns).alias("row"), F.col("source").alias("host"), measures(F.col("text")).alias("m")
+        ).select("row", F.struct("host", failed(F.col("m")).alias("base"), strict.alias("strict")).alias("rating")),
+        "rated-documents",
+    )
+    fails = F.col("rating.base") | F.col("rating.strict")
+    hosts = host_verdicts(rated.select("rating.host", fails.alias("fails")), worst_rate)
+    bad = saved(hosts.where("bad_host").select(F.col("host").alias("of_host")), "bad-hosts")
+    good = rated.where(~F.col("rating.base"))
+    if bad.limit(broadcast_hosts + 1).count() <= broadcast_hosts:
+        bad = F.broadcast(bad)
+    on_bad_host = F.col("rating.host").eqNullSafe(F.col("of_host")) & F.col("rating.strict")
+    return good.join(bad, on_bad_host, "left_anti").select("row.*")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of every document."""
     return rate_documents(read_table(spark, folder, "documents"))

@@ -40,7 +40,7 @@ class Windows:
     def __init__(self, texts: list[bytes], size: int):
         self.size, self.period = size, (size + 1) // 2
         self.anchor = size + 1 - self.period
-        self.words, self.ends = hashed_words(texts)
+        self.words, _, self.ends = hashed_words(texts)
 
     def starts(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Where runs of ``size`` words of one text start, and their texts."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -70,15 +71,52 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
-def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words between ASCII white space, and where each text's words start and end."""
-    lists = pc.ascii_split_whitespace(pa.array([x.strip() for x in texts], pa.binary()).cast(pa.string()))
-    coded = lists.flatten().dictionary_encode()
-    words = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    real = np.array([len(w) > 0 for w in words], bool)[coded.indices.to_numpy()]  # an empty text has one empty word
-    ends = np.concatenate([[0], np.cumsum(real)])[lists.offsets.to_numpy()]
-    return hashes[coded.indices.to_numpy()][real], ends
+BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
+_random = np.random.default_rng(7919)
+BYTE_CODES = _random.integers(1, 1 << 63, 256, np.uint64)
+BASE = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
+PIECE = 1 << 17  # bytes hashed at a time
+
+
+@lru_cache(maxsize=2)
+def powers(base: int, n: int) -> np.ndarray:
+    return np.multiply.accumulate(np.full(n, base, np.uint64))
+
+
+def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All words between ASCII white space: 64-bit hashes, last two bytes, and where each text's words start and end.
+
+    A word's hash is a polynomial in its bytes, taken from running sums over the
+    joined texts, so the cost does not depend on the number of different words.
+    """
+    data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
+    hashes, tails, starts = [], [], []
+    at = 0
+    while at < len(data):
+        end = min(at + PIECE, len(data))
+        while not BLANK[data[end - 1]]:  # a word that the cut would split goes to this piece
+            blank = np.flatnonzero(BLANK[data[end : end + PIECE]])
+            end = end + int(blank[0]) + 1 if len(blank) else end + PIECE
+        piece = data[at:end]
+        n = 1 << (len(piece) - 1).bit_length()
+        word = np.concatenate([[False], ~BLANK[piece]])
+        first = np.flatnonzero(word[1:] & ~word[:-1])
+        last = np.flatnonzero(word[:-1] & ~word[1:])  # the blank after the word
+        sums = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum(BYTE_CODES[piece] * powers(int(BASE), n)[: len(piece)], out=sums[1:])
+        value = (sums[last] - sums[first]) * powers(int(INVERSE), n)[first]
+        value = (value ^ (value >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+        hashes.append(value ^ (value >> np.uint64(32)))
+        before = np.where(last - first > 1, piece[np.maximum(last - 2, 0)], 0).astype(np.uint16)
+        tails.append(piece[last - 1] | before << np.uint16(8))
+        starts.append(first + at)
+        at = end
+    if not texts:
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint16), np.zeros(1, np.int64)
+    limits = np.cumsum([0, *(len(x) + 1 for x in texts)])
+    ends = np.searchsorted(np.concatenate(starts), limits)
+    return np.concatenate(hashes), np.concatenate(tails), ends
 
 
 def byte_planes(values: np.ndarray) -> bytes:
