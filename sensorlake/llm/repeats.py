@@ -64,9 +64,9 @@ class Windows:
 
 def dealt(group: int, values: np.ndarray, groups: int, more: np.ndarray | None = None) -> pa.Table:
     """Sorted distinct hashes cut into ``groups`` ranges, a row for each range that has some."""
-    cuts = np.searchsorted(values, [(k << 64) // groups for k in range(1, groups)])
-    ends = [0, *cuts.tolist(), len(values)]
-    parts = [(k, a, b) for k, (a, b) in enumerate(zip(ends, ends[1:], strict=False)) if b > a]
+    part = (values >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
+    starts = np.flatnonzero(np.diff(part, prepend=~part[:1]))
+    parts = list(zip(part[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(values)], strict=False))
     columns = {
         "part": pa.array([k for k, _, _ in parts], pa.int32()),
         "text_group": pa.array([group] * len(parts), pa.int32()),
