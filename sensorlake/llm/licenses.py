@@ -44,6 +44,7 @@ NOTICES = {
 }
 NEAR = 3  # diagonals this close belong to one edited copy
 LEAST_COVER = 0.6
+MOST_BROADCAST = 100_000  # words of templates that every task may hold; more are joined by shuffling
 
 GRAM_ROWS = "document long, doc_id long, n_words long, at long, gram long"
 
@@ -96,9 +97,10 @@ def find_licenses(
     """
     phrases, notices = phrases or PHRASES, notices or NOTICES
     labels = F.array(*map(F.lit, [*phrases.values(), *notices.values()]))
-    grams = word_grams(documents).join(
-        template_grams(documents.sparkSession, phrases | notices), "gram", "left"
-    ).where("template is not null or gram is null")
+    places = template_grams(documents.sparkSession, phrases | notices)
+    if sum(len(x.split()) for x in phrases | notices) <= MOST_BROADCAST:
+        places = F.broadcast(places)
+    grams = word_grams(documents).join(places, "gram", "left").where("template is not null or gram is null")
     document = ["document", "doc_id"]
     diagonals = grams.groupBy(*document, "template", "size", (F.col("at") - F.col("place")).alias("diagonal")).agg(
         F.max("n_words").alias("n_words"), F.count("place").alias("hits"),
