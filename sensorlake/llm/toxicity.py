@@ -103,12 +103,14 @@ def learn_examples(
     per_label: int = 4000,
     most_terms: int = 4096,
     least_chi2: float = 20.0,
+    least_effect: float = 0.005,
     k: int = 15,
 ) -> NearestExamples:
     """Examples from ``labels`` (doc_id, label 0 or 1) and the texts of ``documents``.
 
     At most ``per_label`` documents of either label are examples, chosen by a hash of
-    doc_id; exact copies count once. Rows with a null id, label or text are left out.
+    doc_id; exact copies count once. Terms need a chi-squared of ``least_chi2`` and, as any
+    difference is significant among enough documents, of ``least_effect`` per example. Rows with a null id, label or text are left out.
     """
     wanted = labels.where("doc_id is not null and label in (0, 1)").dropDuplicates(["doc_id"])
     order = F.xxhash64("doc_id")
@@ -124,7 +126,7 @@ def learn_examples(
         r.term
         for r in counted.groupBy("term").agg(held[0].alias("a"), held[1].alias("b")).where("a + b >= 5")
         .withColumn("chi2", chi_squared(F.col("a"), F.col("b"), n[0], n[1]))
-        .where(F.col("chi2") >= least_chi2).orderBy(F.desc("chi2"), "term").limit(most_terms).collect()
+        .where(F.col("chi2") >= max(least_chi2, least_effect * (n[0] + n[1]))).orderBy(F.desc("chi2"), "term").limit(most_terms).collect()
     ]
     places = counted.sparkSession.createDataFrame(list(enumerate(terms)), "place int, term string")
     term = F.when(F.col("place").isNotNull(), F.struct("place", "n"))  # examples without any chosen term stay
