@@ -115,7 +115,8 @@ def test_python_predicate_equals_column_filter(spark):
     cl, _, _ = fixture.frames(spark)
 
     def consent_predicate(record):
-        return not (record.get("shareWithResearchAsOfDate", 0) == 0)
+        consented_at = record.get("sharewithresearchasofdate")
+        return consented_at is not None and consented_at != 0
 
     by_udf = filter_python_predicate(cl, consent_predicate)
     by_column = zones.customer_trusted(cl)
