@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
+FIRST_DAY, LAST_DAY = -719_162, 2_932_896  # 0001-01-01 and 9999-12-31, from 1970-01-01
 
 
 def consents(consent: Column) -> Column:
@@ -27,8 +28,9 @@ def withholds(consent: Column) -> Column:
 
 
 def epoch_ms_date(ms: Column) -> Column:
-    """UTC calendar date of an epoch-millisecond time; null stays null."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
+    """UTC calendar date of an epoch-millisecond time; null for null and for times outside the years 1 to 9999."""
+    days = F.floor(ms / F.lit(MS_PER_DAY))
+    return F.date_from_unix_date(F.when(days.between(FIRST_DAY, LAST_DAY), days).cast("int"))
 
 
 def floor_to(value: Column, width: int) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,16 +47,15 @@ def filter_python_predicate(
     """Keep the rows for which ``predicate(record)`` is true.
 
     A ``Column`` predicate is applied natively. A Python function runs in an
-    Arrow-batched pandas UDF over the whole row; it sees each row as a read-only
-    mapping whose keys match whatever their case.
+    Arrow UDF over the whole row; it sees each row as a read-only mapping whose
+    keys match whatever their case. Integers stay exact and NaN is a value.
     """
     if isinstance(predicate, Column):
         return df.filter(predicate)
     record = case_insensitive_record_type()
 
-    @F.pandas_udf(T.BooleanType())
-    def keep(rows: pd.DataFrame) -> pd.Series:
-        records = rows.astype(object).where(rows.notna(), None).to_dict("records")
-        return pd.Series([bool(predicate(record(r))) for r in records])
+    @F.arrow_udf(T.BooleanType())
+    def keep(rows: pa.Array) -> pa.Array:
+        return pa.array([bool(predicate(record(r))) for r in rows.to_pylist()], pa.bool_())
 
     return df.filter(keep(F.struct(*[df[c] for c in df.columns])))

@@ -3,7 +3,8 @@
 No join here forces a physical strategy. Spark broadcasts a side only when its
 measured size is under ``spark.sql.autoBroadcastJoinThreshold`` (and AQE revises
 that choice with runtime sizes); otherwise it shuffles both sides on the keys,
-and AQE splits skewed key partitions. Null keys never match.
+and AQE splits a skewed partition where both sides come straight from a shuffle on
+the keys. Null keys never match.
 """
 
 from __future__ import annotations
@@ -48,6 +49,17 @@ def join_inner(
     return joined.select(*_cols("_l", left.columns), *right_cols)
 
 
+def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct ``keys`` of ``df``, for a join on them.
+
+    Grouping by a hash as well leaves the result partitioned otherwise than the join
+    needs, so Spark shuffles the few keys once more. Without that shuffle next to the
+    join it would not split the partition of a heavy key on the other side.
+    """
+    columns = [df[k] for k in keys]
+    return df.select(*columns, F.xxhash64(*columns).alias("_spread")).dropDuplicates().drop("_spread")
+
+
 def join_semi(
     left: DataFrame,
     right: DataFrame,
@@ -66,11 +78,10 @@ def join_semi(
     has its output produced by many tasks (AQE also splits skewed shuffle
     partitions of a sort-merge join).
     """
-    keys = right.select(*[right[k] for k in right_keys])
     if not fanout:
-        keys = keys.dropDuplicates()
+        keys = distinct_keys(right, right_keys)
     else:
-        keys = keys.repartition(right.sparkSession.sparkContext.defaultParallelism)
+        keys = right.select(*[right[k] for k in right_keys]).repartition(right.sparkSession.sparkContext.defaultParallelism)
     how = "inner" if fanout else "left_semi"
     joined = left.alias("_l").join(keys.alias("_r"), _condition(left_keys, right_keys), how)
     return joined.select(*_cols("_l", left.columns))
@@ -80,7 +91,7 @@ def join_anti(
     left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str]
 ) -> DataFrame:
     """Rows of ``left`` with no key match in ``right`` (null keys never match)."""
-    keys = right.select(*[right[k] for k in right_keys]).dropDuplicates()
+    keys = distinct_keys(right, right_keys)
     joined = left.alias("_l").join(keys.alias("_r"), _condition(left_keys, right_keys), "left_anti")
     return joined.select(*_cols("_l", left.columns))
 

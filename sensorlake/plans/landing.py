@@ -111,11 +111,11 @@ def step_trainer_schema_evolution(
 
     The append adds ``firmwareversion`` to the registered table first; old rows
     read it as null. An append that changes an existing column's type is refused.
+    A second run replaces the rows of the first.
     """
     root = root or fresh_dir(spark, "lake")
     old, new = widened_step_readings(tables.step_trainer_landing(spark, folder), tables.landing_lines(spark, folder))
-    path = zone_path(root, "landing", "step_trainer_landing")
-    spark.sql(f"DROP TABLE IF EXISTS {database}.step_trainer_landing")
-    append_evolving(old, database, "step_trainer_landing", path)
-    widened = append_evolving(new, database, "step_trainer_landing", path)
+    path = zone_path(root, "landing", "step_trainer_firmware")
+    append_evolving(old, database, "step_trainer_firmware", path, "table")
+    widened = append_evolving(new, database, "step_trainer_firmware", path, "landed-lines")
     return widened.select(*names(STEP_TRAINER_COLUMNS), FIRMWARE_COLUMN[0])

@@ -9,14 +9,19 @@ from sensorlake.functions.columns import consents, epoch_ms_date
 from sensorlake.operators import dedup
 from sensorlake.operators.joins import join_semi
 from sensorlake.operators.privacy import deidentify
-from sensorlake.plans.zones import zone_tables
-from sensorlake.schemas import ACCELEROMETER_COLUMNS, CONSENT, PERSONAL_COLUMNS, names
+from sensorlake.plans.zones import accelerometer_landing_to_trusted, zone_tables
+from sensorlake.schemas import ACCELEROMETER_COLUMNS, CONSENT, PERSONAL_COLUMNS, ddl, names
 from sensorlake.sources import tables
-from sensorlake.sources.catalog import DEFAULT_DATABASE, publish, register_table, sink_parquet, zone_path
+from sensorlake.sources.catalog import (
+    BATCH_COLUMN, DEFAULT_DATABASE, delete_rows, exists, publish, readings_path, register_readings, register_table,
+    zone_path,
+)
 from sensorlake.workspace import fresh_dir
 
 TEST_SECRET = "lake-secret"
 PII_SOURCE_COLUMNS = ["email", "phone", "customername", "serialnumber"]
+DATED_TABLE = "accelerometer_trusted_by_date"
+DATED_COLUMNS = [*ACCELEROMETER_COLUMNS, ("reading_date", "date")]
 
 
 # Table transformations -----------------------------------------------------
@@ -116,10 +121,10 @@ def write_partitioned_readings(
     at = zone_tables(spark, folder)["accelerometer_trusted"]
     dated = at.withColumn("reading_date", epoch_ms_date(F.col("timestamp")))
     saved = publish(
-        dated.sortWithinPartitions("reading_date"),
+        dated.hint("rebalance", "reading_date"),  # few files a day, yet a big day is split over tasks
         root or fresh_dir(spark, "lake"),
         "trusted",
-        "accelerometer_trusted_by_date",
+        DATED_TABLE,
         database,
         partition_by=["reading_date"],
     )
@@ -129,16 +134,23 @@ def write_partitioned_readings(
 def purge_withdrawn_readings(
     spark: SparkSession, folder: str, root: str | None = None, database: str = DEFAULT_DATABASE
 ) -> DataFrame:
-    """Delete from the saved accelerometer_trusted the readings of withdrawn customers.
+    """Delete from the saved phone readings those of withdrawn customers; return what is left.
 
-    The table is rewritten into a new version folder and the catalog entry is
-    moved to it, so readers of the old version are never cut off mid-read.
+    Covers accelerometer_trusted, with the rows that incremental runs appended, and
+    its copy by date. A lake without the table gets it built first.
     """
     root = root or fresh_dir(spark, "lake")
-    t = zone_tables(spark, folder)
-    saved = publish(t["accelerometer_trusted"], root, "trusted", "accelerometer_trusted", database)
-    kept = purge_withdrawn(saved, t["customer_landing"])
-    path = zone_path(root, "trusted", "accelerometer_trusted_purged")
-    sink_parquet(kept, path)
-    register_table(spark, database, "accelerometer_trusted", path)
-    return spark.read.parquet(path)
+    path = readings_path(root, "accelerometer_trusted")
+    if not exists(spark, path):
+        accelerometer_landing_to_trusted(spark, folder, root, database)
+    customers = tables.customer_landing(spark, folder)
+    readings = register_readings(spark, root, "accelerometer_trusted", ACCELEROMETER_COLUMNS, database)
+    delete_rows(readings, purge_withdrawn(readings, customers), path, BATCH_COLUMN)
+    by_date = zone_path(root, "trusted", DATED_TABLE)
+    if exists(spark, by_date):
+        dated = spark.read.schema(ddl(DATED_COLUMNS)).parquet(by_date)
+        delete_rows(dated, purge_withdrawn(dated, customers), by_date, "reading_date")
+        register_table(spark, database, DATED_TABLE, by_date, dated.schema, ["reading_date"])
+    return register_readings(spark, root, "accelerometer_trusted", ACCELEROMETER_COLUMNS, database).select(
+        *names(ACCELEROMETER_COLUMNS)
+    )

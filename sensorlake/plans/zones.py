@@ -21,7 +21,7 @@ from sensorlake.operators import joins
 from sensorlake.operators.joins import align_on_time, join_semi, owner_pairs
 from sensorlake.schemas import ACCELEROMETER_COLUMNS, CONSENT, CUSTOMER_COLUMNS, STEP_TRAINER_COLUMNS, names
 from sensorlake.sources import tables
-from sensorlake.sources.catalog import DEFAULT_DATABASE, publish
+from sensorlake.sources.catalog import DEFAULT_DATABASE, publish, publish_readings
 from sensorlake.workspace import fresh_dir
 
 ZONE_OF = {
@@ -132,7 +132,9 @@ def accelerometer_landing_to_trusted(
 ) -> DataFrame:
     """Publish accelerometer_trusted: readings of consenting customers."""
     t = zone_tables(spark, folder)
-    return publish(t["accelerometer_trusted"], _root(spark, root), "trusted", "accelerometer_trusted", database)
+    return publish_readings(
+        t["accelerometer_trusted"], _root(spark, root), "accelerometer_trusted", ACCELEROMETER_COLUMNS, database
+    )
 
 
 def customer_trusted_to_curated(
@@ -148,7 +150,9 @@ def step_trainer_landing_to_trusted(
 ) -> DataFrame:
     """Publish step_trainer_trusted: readings of curated customers' devices."""
     t = zone_tables(spark, folder)
-    return publish(t["step_trainer_trusted"], _root(spark, root), "trusted", "step_trainer_trusted", database)
+    return publish_readings(
+        t["step_trainer_trusted"], _root(spark, root), "step_trainer_trusted", STEP_TRAINER_COLUMNS, database
+    )
 
 
 def machine_learning_curated_job(
@@ -170,12 +174,14 @@ def build_lake_tables(
     """Run the five jobs in order, each reading what the previous ones saved."""
     ct = publish(customer_trusted(landing["customer_landing"]), root, "trusted", "customer_trusted", database)
     assert_no_nulls(ct, CONSENT, "customer_trusted")
-    at = publish(
-        accelerometer_trusted(landing["accelerometer_landing"], ct), root, "trusted", "accelerometer_trusted", database
+    at = publish_readings(
+        accelerometer_trusted(landing["accelerometer_landing"], ct), root, "accelerometer_trusted",
+        ACCELEROMETER_COLUMNS, database,
     )
     cc = publish(customer_curated(ct, landing["accelerometer_landing"]), root, "curated", "customer_curated", database)
-    st = publish(
-        step_trainer_trusted(landing["step_trainer_landing"], cc), root, "trusted", "step_trainer_trusted", database
+    st = publish_readings(
+        step_trainer_trusted(landing["step_trainer_landing"], cc), root, "step_trainer_trusted",
+        STEP_TRAINER_COLUMNS, database,
     )
     ml = publish(machine_learning_curated(st, at), root, "curated", "machine_learning_curated", database)
     return {

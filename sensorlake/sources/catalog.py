@@ -2,6 +2,8 @@
 
 Zone tables live at ``<root>/<zone>/<table>`` as Parquet and are registered as
 external tables of a catalog database, so jobs can read each other by name.
+The trusted readings tables are kept in batches: one that full builds replace, and
+one for each run of an incremental job.
 """
 
 from __future__ import annotations
@@ -10,8 +12,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from sensorlake.schemas import ddl, names
+from sensorlake.workspace import saved
 
 DEFAULT_DATABASE = "sensor_lake"
+BATCH_COLUMN = "batch_id"
+BUILT_BATCH = -1  # the batch of the rows that a full build saved
 
 
 def zone_path(root: str, zone: str, table: str) -> str:
@@ -28,12 +36,46 @@ def sink_parquet(
     writer.parquet(path)
 
 
-def register_table(spark: SparkSession, database: str, table: str, path: str) -> str:
-    """Point ``database.table`` at the Parquet folder ``path`` (replacing an older entry)."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """True if a file or folder ``path`` exists on the file system it names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _located_at(spark: SparkSession, name: str, path: str) -> bool:
+    """True if the table ``name`` is registered over the folder ``path``."""
+    if not spark.catalog.tableExists(name):
+        return False
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+    wanted = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    wanted = wanted.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(wanted)
+    return any(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(r["data_type"]).equals(wanted) for r in rows)
+
+
+def register_table(
+    spark: SparkSession, database: str, table: str, path: str, schema: StructType, partition_by: Sequence[str] = ()
+) -> str:
+    """Register the Parquet folder ``path`` as ``database.table`` with the columns of ``schema``.
+
+    An entry with the same folder and columns stays, so readers never find it
+    missing. Partitions are brought in line with the folders that exist.
+    """
     name = f"{database}.{table}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    fields = sorted(schema.fields, key=lambda f: f.name in partition_by)
+    if spark.catalog.tableExists(name) and not (
+        _located_at(spark, name, path)
+        and [(f.name, f.dataType) for f in spark.table(name).schema.fields] == [(f.name, f.dataType) for f in fields]
+    ):
+        spark.sql(f"DROP TABLE {name}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    parts = "OPTIONS (recursiveFileLookup 'true')"  # finds the rows of all batches
+    if partition_by:
+        parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {parts} LOCATION '{path}'")
+    if partition_by and exists(spark, path):
+        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+    spark.catalog.refreshTable(name)
     return name
 
 
@@ -49,8 +91,82 @@ def publish(
     spark = df.sparkSession
     path = zone_path(root, zone, table)
     sink_parquet(df, path, "overwrite", partition_by)
-    register_table(spark, database, table, path)
-    return spark.read.parquet(path)
+    register_table(spark, database, table, path, df.schema, partition_by)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write one batch's rows to ``<folder>/batch_id=<n>``, replacing a retry."""
+    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+
+
+def numbered_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """All rows written by :func:`write_batch` into ``folder`` (none if it does not exist), and their ``batch_id``."""
+    columns = f"{schema}, {BATCH_COLUMN} bigint"
+    if not exists(spark, folder):
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(folder)
+
+
+def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows of :func:`numbered_batches` without the number of their batch."""
+    return numbered_batches(spark, folder, schema).drop(BATCH_COLUMN)
+
+
+def readings_path(root: str, table: str) -> str:
+    return zone_path(root, "trusted", table)
+
+
+def saved_readings(spark: SparkSession, root: str, table: str, columns: Sequence[tuple[str, str]]) -> DataFrame:
+    """A trusted readings table: ``line_id`` (null for built rows), its columns and the batch of each row."""
+    return numbered_batches(spark, readings_path(root, table), "line_id bigint, " + ddl(columns))
+
+
+def register_readings(
+    spark: SparkSession, root: str, table: str, columns: Sequence[tuple[str, str]], database: str = DEFAULT_DATABASE
+) -> DataFrame:
+    """Register a trusted readings table over all its batches and return :func:`saved_readings`.
+
+    By name it has ``columns`` only.
+    """
+    out = saved_readings(spark, root, table, columns)
+    register_table(spark, database, table, readings_path(root, table), out.select(*names(columns)).schema)
+    return out
+
+
+def publish_readings(
+    df: DataFrame, root: str, table: str, columns: Sequence[tuple[str, str]], database: str = DEFAULT_DATABASE
+) -> DataFrame:
+    """Save the built rows of a trusted readings table; return the whole table.
+
+    A build replaces only what an earlier build saved. Rows that incremental runs
+    appended from landed files lie in batches of their own and stay.
+    """
+    built = df.select(F.lit(None).cast("bigint").alias("line_id"), *names(columns))
+    write_batch(built, readings_path(root, table), BUILT_BATCH)
+    return register_readings(df.sparkSession, root, table, columns, database).select(*names(columns))
+
+
+def delete_rows(table: DataFrame, kept: DataFrame, path: str, partition: str) -> None:
+    """Delete from the partitioned Parquet table at ``path`` the rows of ``table`` that are not in ``kept``.
+
+    ``kept`` is a part of ``table``. Only partitions that lose rows are rewritten.
+    Their remaining rows are first saved in scratch space, so that a lost executor
+    never costs any. No other job may write those partitions meanwhile.
+    """
+    before = table.groupBy(partition).agg(F.count(F.lit(1)).alias("n"))
+    after = kept.groupBy(F.col(partition).alias("_p")).agg(F.count(F.lit(1)).alias("m"))
+    changed = saved(
+        before.join(after, F.col(partition).eqNullSafe(F.col("_p")), "left")
+        .where(F.col("n") > F.coalesce("m", F.lit(0))).select(F.col(partition).alias("_p"), F.col("m").isNull().alias("emptied")),
+        "changed-partitions",
+    )
+    rest = saved(kept.join(changed, F.col(partition).eqNullSafe(F.col("_p")), "left_semi"), "kept-rows")
+    rest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+    nothing = rest.drop(partition).limit(0)
+    for row in changed.where("emptied").collect():  # a dynamic overwrite leaves partitions without new rows alone
+        value = "__HIVE_DEFAULT_PARTITION__" if row["_p"] is None else row["_p"]
+        nothing.write.mode("overwrite").parquet(f"{path}/{partition}={value}")
 
 
 def create_external_table(
@@ -75,37 +191,29 @@ def create_external_table(
     return f"{database}.{table}"
 
 
-def append_evolving(df: DataFrame, database: str, table: str, path: str) -> DataFrame:
-    """Append ``df`` to a registered Parquet table, widening its schema first.
+def append_evolving(df: DataFrame, database: str, table: str, path: str, load: str) -> DataFrame:
+    """Append ``df`` to a registered Parquet table as the load ``load``, widening its schema first.
 
     Columns new to the table are added at the end (old rows read them as null);
-    table columns missing from ``df`` are appended as null. A column whose type
-    differs from the table's is refused. Returns the table as read back.
+    table columns missing from ``df`` read as null. A column whose type differs
+    from the table's is refused. Repeating a load replaces its rows. Returns the
+    table as read back, without the column ``load`` that it is partitioned by.
     """
     spark = df.sparkSession
     name = f"{database}.{table}"
-    if not spark.catalog.tableExists(name):
-        sink_parquet(df, path, "append")
-        register_table(spark, database, table, path)
-        return spark.table(name)
+    if not _located_at(spark, name, path):
+        register_table(spark, database, table, path, df.withColumn("load", F.lit("")).schema, ["load"])
     current = {f.name.lower(): f for f in spark.table(name).schema.fields}
-    incoming = {f.name.lower(): f for f in df.schema.fields}
     changed = [
-        n for n, f in incoming.items() if n in current and current[n].dataType != f.dataType
+        f.name for f in df.schema.fields if f.name.lower() in current and current[f.name.lower()].dataType != f.dataType
     ]
     if changed:
         raise ValueError(f"refusing append to {name}: column types change for {changed}")
-    added = [f for n, f in incoming.items() if n not in current]
+    added = [f for f in df.schema.fields if f.name.lower() not in current]
     if added:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
-    target = spark.table(name).schema
-    aligned = df.select(
-        *[
-            (df[f.name] if f.name.lower() in incoming else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in target.fields
-        ]
-    )
-    aligned.write.mode("append").parquet(path)
-    spark.sql(f"REFRESH TABLE {name}")
-    return spark.table(name)
+    df.write.mode("overwrite").parquet(f"{path}/load={load}")
+    spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+    spark.catalog.refreshTable(name)
+    return spark.table(name).drop("load")

@@ -1,8 +1,10 @@
 """Incremental consent gating of newly landed sensor files.
 
 Each run moves only the files that landed since the last run through the gate
-and appends the passing rows to the trusted table; bad lines are set aside.
-The customer side is a static table read once per run, so a customer who
+and appends the passing rows to the lake's trusted table, beside the rows that
+full builds save there; bad lines are set aside. A table needs one checkpoint
+folder for its whole life: it numbers the appended batches.
+The keys of the customer side are saved once per run, so a customer who
 withdraws between runs keeps the rows already appended (a full rebuild or
 ``purge_withdrawn_readings`` removes them).
 """
@@ -14,9 +16,13 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators.joins import join_semi
 from sensorlake.plans.zones import customer_curated, customer_trusted
-from sensorlake.schemas import SOURCE_COLUMNS, ddl
+from sensorlake.schemas import SOURCE_COLUMNS
+from sensorlake.sources.catalog import (
+    BATCH_COLUMN, BUILT_BATCH, DEFAULT_DATABASE, read_batches, readings_path, register_readings, write_batch,
+)
 from sensorlake.sources.landed_json import STATUS_BLANK, STATUS_GOOD, parse_landed_lines
-from sensorlake.streaming.feeds import each_batch_once, landed_line_stream, read_batches, run_available, write_batch
+from sensorlake.streaming.feeds import each_batch_once, landed_line_stream, run_available
+from sensorlake.workspace import saved
 
 LINE_KEEP = ["line_id", "source", "path", "line_number", "landed_at", "line"]
 BAD_SCHEMA = "line_id bigint, source string, path string, line_number int, reason string"
@@ -29,12 +35,15 @@ def _gate_stream(
     keys: DataFrame,
     line_key: str,
     key: str,
-    out: str,
+    root: str,
     bad: str,
     checkpoint: str,
     max_files_per_trigger: int,
-) -> None:
-    columns = SOURCE_COLUMNS[source]
+    database: str,
+) -> DataFrame:
+    columns, table = SOURCE_COLUMNS[source], f"{source}_trusted"
+    out = readings_path(root, table)
+    keys = saved(keys, "gate-keys")
     lines = landed_line_stream(spark, feed, max_files_per_trigger).where(F.col("source") == source)
     parsed = parse_landed_lines(lines, columns, keep=LINE_KEEP)
     names = [n for n, _ in columns]
@@ -48,21 +57,25 @@ def _gate_stream(
         write_batch(rejected, bad, batch_id)
 
     run_available(parsed, each_batch_once(handle), checkpoint)
+    rows = register_readings(spark, root, table, columns, database)
+    return rows.where(F.col(BATCH_COLUMN) > BUILT_BATCH).drop(BATCH_COLUMN)
 
 
 def gate_accelerometer_files(
     spark: SparkSession,
     feed: str,
     customers: DataFrame,
-    out: str,
+    root: str,
     bad: str,
     checkpoint: str,
     max_files_per_trigger: int = 4,
+    database: str = DEFAULT_DATABASE,
 ) -> DataFrame:
-    """Append readings of consenting customers from new files to ``out``; return all of ``out``."""
+    """Append readings of consenting customers from new files to ``accelerometer_trusted``; return all appended rows."""
     emails = customer_trusted(customers).select("email").where(F.col("email").isNotNull()).dropDuplicates()
-    _gate_stream(spark, feed, "accelerometer", emails, "user", "email", out, bad, checkpoint, max_files_per_trigger)
-    return read_batches(spark, out, "line_id bigint, " + ddl(SOURCE_COLUMNS["accelerometer"]))
+    return _gate_stream(
+        spark, feed, "accelerometer", emails, "user", "email", root, bad, checkpoint, max_files_per_trigger, database
+    )
 
 
 def gate_step_trainer_files(
@@ -70,23 +83,23 @@ def gate_step_trainer_files(
     feed: str,
     customers: DataFrame,
     accel_landing: DataFrame,
-    out: str,
+    root: str,
     bad: str,
     checkpoint: str,
     max_files_per_trigger: int = 4,
+    database: str = DEFAULT_DATABASE,
 ) -> DataFrame:
-    """Append readings of curated customers' devices from new files to ``out``; return all of ``out``."""
+    """Append readings of curated customers' devices from new files to ``step_trainer_trusted``; return all appended rows."""
     serials = (
         customer_curated(customer_trusted(customers), accel_landing)
         .select("serialnumber")
         .where(F.col("serialnumber").isNotNull())
         .dropDuplicates()
     )
-    _gate_stream(
-        spark, feed, "step_trainer", serials, "serialnumber", "serialnumber", out, bad, checkpoint,
-        max_files_per_trigger,
+    return _gate_stream(
+        spark, feed, "step_trainer", serials, "serialnumber", "serialnumber", root, bad, checkpoint,
+        max_files_per_trigger, database,
     )
-    return read_batches(spark, out, "line_id bigint, " + ddl(SOURCE_COLUMNS["step_trainer"]))
 
 
 def bad_lines(spark: SparkSession, bad: str) -> DataFrame:

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from sensorlake.functions.columns import consents
 from sensorlake.operators.dedup import latest_customer_versions
 from sensorlake.schemas import CONSENT, CUSTOMER_COLUMNS, names
+from sensorlake.sources.catalog import BATCH_COLUMN, DEFAULT_DATABASE, publish, write_batch
 from sensorlake.sources.landed_json import STATUS_BLANK, STATUS_GOOD, parse_landed_lines
-from sensorlake.streaming.feeds import BATCH_COLUMN, each_batch_once, landed_line_stream, run_available, write_batch
+from sensorlake.streaming.feeds import each_batch_once, landed_line_stream, run_available
 
 LINE_KEEP = ["line_id", "source", "path", "line_number", "landed_at", "line"]
 INITIAL_BASE = -1
@@ -45,12 +46,17 @@ def upsert_customers(
     spark: SparkSession,
     customers: DataFrame,
     feed: str,
+    root: str,
     state: str,
     bad: str,
     checkpoint: str,
     max_files_per_trigger: int = 16,
+    database: str = DEFAULT_DATABASE,
 ) -> DataFrame:
-    """Apply landed customer lines to the customer state; return the consenting customers."""
+    """Apply landed customer lines to the customer state and save the consenting customers.
+
+    They become the lake's ``customer_trusted`` table, which is returned.
+    """
     if not _complete(spark, state, "base="):
         latest_customer_versions(customers.select(*names(CUSTOMER_COLUMNS))).write.mode("overwrite").parquet(
             _base(state, INITIAL_BASE)
@@ -69,7 +75,7 @@ def upsert_customers(
 
     run_available(parsed, each_batch_once(handle), checkpoint)
     compact(spark, state)
-    return trusted_customers(spark, state)
+    return publish(trusted_customers(spark, state), root, "trusted", "customer_trusted", database)
 
 
 def current_versions(spark: SparkSession, state: str) -> DataFrame:

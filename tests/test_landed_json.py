@@ -111,12 +111,12 @@ def test_files_in_nested_folders(spark):
 def test_append_widens_schema_and_refuses_type_change(spark):
     root = tempfile.mkdtemp(prefix="evolve-")
     path = f"{root}/t"
-    catalog.append_evolving(spark.createDataFrame([(1,)], "a bigint"), "evolve_db", "t", path)
-    out = catalog.append_evolving(spark.createDataFrame([(2, "x")], "a bigint, b string"), "evolve_db", "t", path)
+    catalog.append_evolving(spark.createDataFrame([(1,)], "a bigint"), "evolve_db", "t", path, "one")
+    out = catalog.append_evolving(spark.createDataFrame([(2, "x")], "a bigint, b string"), "evolve_db", "t", path, "two")
     assert out.columns == ["a", "b"]
     assert sorted((r["a"], r["b"]) for r in out.collect()) == [(1, None), (2, "x")]
     with pytest.raises(ValueError, match="types change"):
-        catalog.append_evolving(spark.createDataFrame([("3",)], "a string"), "evolve_db", "t", path)
+        catalog.append_evolving(spark.createDataFrame([("3",)], "a string"), "evolve_db", "t", path, "three")
 
 
 def test_create_external_table_twice(spark):

@@ -91,7 +91,10 @@ def test_schema_evolution_appends_firmware(spark, odd, landed):
     assert out.where("firmwareversion IS NOT NULL").count() == sum(
         classify(r["line"], columns)[1]["firmwareversion"] is not None for r in good_lines
     )
-    assert spark.table("evolve_lake.step_trainer_landing").columns == out.columns
+    table = spark.table("evolve_lake.step_trainer_firmware")
+    assert table.drop("load").columns == out.columns
+    landing.step_trainer_schema_evolution(spark, odd, root, "evolve_lake")  # a second run changes nothing
+    assert spark.table("evolve_lake.step_trainer_firmware").count() == old + len(good_lines)
 
 
 def _minute_brute(landed, source, key, measures):

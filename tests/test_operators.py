@@ -5,6 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from sensorlake.functions.columns import epoch_ms_date
 from sensorlake.functions.predicates import filter_python_predicate
 from sensorlake.operators import dedup
 from sensorlake.operators.graph import serial_email_components
@@ -131,3 +132,15 @@ def test_drop_and_deidentify_refuse_missing_columns(spark):
         deidentify(cl.drop("phone"), ["phone"], {"serialnumber": "serial_token"}, "k")
     out = deidentify(cl, ["email", "phone", "customername", "birthday"], {"serialnumber": "serial_token"}, "k")
     assert out.columns[0] == "serial_token" and "email" not in out.columns
+
+
+def test_python_predicate_sees_exact_integers_and_nan(spark):
+    df = spark.createDataFrame([(9007199254740993, float("nan")), (None, 1.0), (9007199254740992, None)], "n bigint, v double")
+    assert [r.n for r in filter_python_predicate(df, lambda r: r.get("N") == 9007199254740993).collect()] == [9007199254740993]
+    assert [r.n for r in filter_python_predicate(df, lambda r: "v" in r).collect()] == [9007199254740993, None]
+
+
+def test_dates_of_times_out_of_range_are_null(spark):
+    times = [(0,), (-1,), (1736121600000000000,), (-(1 << 63),), (None,)]
+    got = spark.createDataFrame(times, "t bigint").select(epoch_ms_date(F.col("t")).cast("string"))
+    assert [r[0] for r in got.collect()] == ["1970-01-01", "1969-12-31", None, None, None]

@@ -36,7 +36,7 @@ def test_incremental_runs_equal_one_batch(spark, odd):
     run = tempfile.mkdtemp(prefix="inc-")
     live_feed = f"{run}/feed"
     _copy(feed, files[:2], live_feed)
-    args = (spark, live_feed, cl, f"{run}/out", f"{run}/bad", f"{run}/ckpt", 1)
+    args = (spark, live_feed, cl, f"{run}/lake", f"{run}/bad", f"{run}/ckpt", 1)
     incremental.gate_accelerometer_files(*args)
     incremental.gate_accelerometer_files(*args)  # an empty re-run
     _copy(feed, files[2:], live_feed)
@@ -75,7 +75,7 @@ def test_upsert_keeps_latest_consenting_versions(spark, odd):
     cl = tables.customer_landing(spark, odd)
     run = tempfile.mkdtemp(prefix="upsert-")
     _copy(feed, files, f"{run}/feed")
-    got = upsert.upsert_customers(spark, cl, f"{run}/feed", f"{run}/state", f"{run}/bad", f"{run}/ckpt", 1)
+    got = upsert.upsert_customers(spark, cl, f"{run}/feed", f"{run}/lake", f"{run}/state", f"{run}/bad", f"{run}/ckpt", 1)
     good, _ = ingest(lines, "customer")
     both = cl.unionByName(good.drop("line_id"))
     want = latest_customer_versions(both).where(F.col("sharewithresearchasofdate") != 0)
@@ -101,7 +101,7 @@ def test_restart_after_crash_before_commit_repeats_nothing(spark, odd):
     cl = tables.customer_landing(spark, odd)
     run = tempfile.mkdtemp(prefix="crash-")
     _copy(feed, files, f"{run}/feed")
-    args = (spark, f"{run}/feed", cl, f"{run}/out", f"{run}/bad", f"{run}/ckpt", 1)
+    args = (spark, f"{run}/feed", cl, f"{run}/lake", f"{run}/bad", f"{run}/ckpt", 1)
     before = sorted(map(tuple, incremental.gate_accelerometer_files(*args).collect()), key=str)
     replayed = _drop_last_commit(f"{run}/ckpt")
     after = sorted(map(tuple, incremental.gate_accelerometer_files(*args).collect()), key=str)
@@ -113,7 +113,7 @@ def test_upsert_restart_after_crash_before_commit(spark, odd):
     cl = tables.customer_landing(spark, odd)
     run = tempfile.mkdtemp(prefix="upsert-crash-")
     _copy(feed, files, f"{run}/feed")
-    args = (spark, cl, f"{run}/feed", f"{run}/state", f"{run}/bad", f"{run}/ckpt", 1)
+    args = (spark, cl, f"{run}/feed", f"{run}/lake", f"{run}/state", f"{run}/bad", f"{run}/ckpt", 1)
     before = sorted(map(tuple, upsert.upsert_customers(*args).collect()), key=str)
     _drop_last_commit(f"{run}/ckpt")
     after = sorted(map(tuple, upsert.upsert_customers(*args).collect()), key=str)
@@ -125,9 +125,9 @@ def test_upsert_split_into_runs_equals_one_run(spark, odd):
     cl = tables.customer_landing(spark, odd)
     one = tempfile.mkdtemp(prefix="upsert-one-")
     _copy(feed, files, f"{one}/feed")
-    whole = upsert.upsert_customers(spark, cl, f"{one}/feed", f"{one}/state", f"{one}/bad", f"{one}/ckpt", 2)
+    whole = upsert.upsert_customers(spark, cl, f"{one}/feed", f"{one}/lake", f"{one}/state", f"{one}/bad", f"{one}/ckpt", 2)
     split = tempfile.mkdtemp(prefix="upsert-split-")
-    args = (spark, cl, f"{split}/feed", f"{split}/state", f"{split}/bad", f"{split}/ckpt", 1)
+    args = (spark, cl, f"{split}/feed", f"{split}/lake", f"{split}/state", f"{split}/bad", f"{split}/ckpt", 1)
     _copy(feed, files[:3], f"{split}/feed")
     upsert.upsert_customers(*args)
     _copy(feed, files[3:], f"{split}/feed")
