@@ -16,7 +16,7 @@ from sensorlake.sources.catalog import (
     BATCH_COLUMN, DEFAULT_DATABASE, delete_rows, exists, publish, readings_path, register_readings, register_table,
     zone_path,
 )
-from sensorlake.workspace import fresh_dir
+from sensorlake.workspace import fresh_dir, saved
 
 TEST_SECRET = "lake-secret"
 PII_SOURCE_COLUMNS = ["email", "phone", "customername", "serialnumber"]
@@ -103,13 +103,13 @@ def training_table_release(spark: SparkSession, folder: str, secret: str = TEST_
 def release_pii_audit(spark: SparkSession, folder: str, secret: str = TEST_SECRET) -> DataFrame:
     """Count personal values in both release copies; fail the release if any is found."""
     t = zone_tables(spark, folder)
-    audit = pii_hits(
+    audit = saved(pii_hits(
         {
             "deidentify_customers": release_customers(t["customer_curated"], secret),
             "training_table_release": release_training(t["machine_learning_curated"], secret),
         },
         t["customer_landing"],
-    )
+    ), "release-audit")
     assert_clean_release(audit)
     return audit
 
@@ -120,7 +120,7 @@ def write_partitioned_readings(
     """Save accelerometer_trusted partitioned by UTC reading date and read it back."""
     at = zone_tables(spark, folder)["accelerometer_trusted"]
     dated = at.withColumn("reading_date", epoch_ms_date(F.col("timestamp")))
-    saved = publish(
+    table = publish(
         dated.hint("rebalance", "reading_date"),  # few files a day, yet a big day is split over tasks
         root or fresh_dir(spark, "lake"),
         "trusted",
@@ -128,7 +128,7 @@ def write_partitioned_readings(
         database,
         partition_by=["reading_date"],
     )
-    return saved.select(*names(ACCELEROMETER_COLUMNS), "reading_date")
+    return table.select(*names(ACCELEROMETER_COLUMNS), "reading_date")
 
 
 def purge_withdrawn_readings(
