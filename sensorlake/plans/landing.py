@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import landed_ms
-from sensorlake.schemas import STEP_TRAINER_COLUMNS, names
+from sensorlake.plans.zones import build_lake_tables
+from sensorlake.schemas import SOURCE_COLUMNS, STEP_TRAINER_COLUMNS, names
 from sensorlake.sources import landed_json, tables
 from sensorlake.sources.catalog import DEFAULT_DATABASE, append_evolving, publish, zone_path
 from sensorlake.sources.landed_json import STATUS_BLANK, STATUS_GOOD
@@ -39,6 +40,21 @@ def ingest_source(
         parsed.unpersist()
 
 
+def build_lake_from_files(
+    spark: SparkSession, folder: str, root: str, database: str = DEFAULT_DATABASE
+) -> dict[str, DataFrame]:
+    """The five zone tables from the JSON-lines folders ``customer``, ``accelerometer`` and ``step_trainer``.
+
+    Files may lie in subfolders of these. Typed landing tables and bad lines are
+    saved on the way, as by :func:`ingest_source`.
+    """
+    landing = {}
+    for source in SOURCE_COLUMNS:
+        lines = landed_json.read_landed_files(spark, f"{folder.rstrip('/')}/{source}", source)
+        landing[f"{source}_landing"] = ingest_source(lines, source, root, database).drop("line_id")
+    return build_lake_tables(spark, landing, root, database)
+
+
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Every line that would make a strict load of its source fail."""
     parsed = landed_json.parse_all_sources(lines)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.operators.joins import join_semi
-from sensorlake.plans import release, zones
+from sensorlake.plans import landing, release, zones
 from sensorlake.schemas import ACCELEROMETER_COLUMNS, CUSTOMER_COLUMNS, LANDED_LINE_COLUMNS, ddl, names
 from sensorlake.sources import tables
 from sensorlake.streaming import incremental
@@ -72,6 +72,18 @@ def test_purge_leaves_no_withdrawn_reading(spark, lake, tmp_path):
     assert files.where("user = 'g@example.com'").count() == 0
 
 
+def test_lake_from_nested_json_files(spark, tmp_path):
+    for source, df in zip(["customer", "accelerometer", "step_trainer"], fixture.frames(spark), strict=True):
+        df.write.json(f"{tmp_path}/in/{source}/2025/01")
+    built = landing.build_lake_from_files(spark, f"{tmp_path}/in", f"{tmp_path}/lake", "files_db")
+    sizes = {
+        "customer_trusted": 5, "accelerometer_trusted": 6, "customer_curated": 4, "step_trainer_trusted": 5,
+        "machine_learning_curated": 6,
+    }
+    assert {name: df.count() for name, df in built.items()} == sizes
+    assert {name: spark.table(f"files_db.{name}").count() for name in built} == sizes
+
+
 def test_partitioned_table_may_be_empty(spark, tmp_path):
     folder = f"{tmp_path}/in"
     cl, al, sl = fixture.frames(spark)
