@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.functions.columns import floor_to
+
 
 def _condition(lk: Sequence[str], rk: Sequence[str], la: str = "_l", ra: str = "_r") -> Column:
     if len(lk) != len(rk) or not lk:
@@ -142,3 +144,36 @@ def align_on_owner_and_time(
         "inner",
     )
     return joined.select(*_cols("_l", step.columns), *_cols("_r", [c for c in accel.columns if c not in drop]))
+
+
+def align_nearest(step: DataFrame, accel: DataFrame, owners: DataFrame, max_gap_ms: int = 250) -> DataFrame:
+    """Every device reading with its owners' phone reading nearest in time, at most ``max_gap_ms`` away.
+
+    Ties go to the earlier phone reading, then to the smallest axes (null first, NaN
+    last). Adds timestamp, x, y, z and ``offset_ms``, all null where there is no such
+    reading. Times are cut into stretches longer than the gap, so a reading meets only
+    those of its own and the two neighbouring stretches, whoever is heavy.
+    """
+    width = max_gap_ms + 1
+    phone = (
+        accel.where(F.col("timestamp").isNotNull()).groupBy("user", "timestamp")
+        .agg(F.min(F.struct("x", "y", "z")).alias("axes"))
+        .withColumn("stretch", floor_to(F.col("timestamp"), width))
+    )
+    stretch = floor_to(F.col("_time"), width)
+    wanted = (
+        step.where(F.col("sensorreadingtime").isNotNull())
+        .select(F.col("serialnumber").alias("_serial"), F.col("sensorreadingtime").alias("_time")).dropDuplicates()
+        .join(owners, F.col("_serial") == F.col("owner_serial"))
+        .select("_serial", "_time", F.col("owner_email").alias("user"), F.explode(F.array(stretch - width, stretch, stretch + width)).alias("stretch"))
+    )
+    offset = F.col("timestamp") - F.col("_time")
+    nearest = (
+        wanted.join(phone, ["user", "stretch"]).where(F.abs(offset) <= max_gap_ms)
+        .groupBy("_serial", "_time").agg(F.min(F.struct(F.abs(offset).alias("gap"), "timestamp", "axes")).alias("_near"))
+    )
+    same = (F.col("serialnumber") == F.col("_serial")) & (F.col("sensorreadingtime") == F.col("_time"))
+    return step.join(nearest, same, "left_outer").select(
+        *[step[c] for c in step.columns], "_near.timestamp", "_near.axes.x", "_near.axes.y", "_near.axes.z",
+        (F.col("_near.timestamp") - F.col("_time")).alias("offset_ms"),
+    )

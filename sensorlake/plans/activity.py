@@ -8,11 +8,11 @@ gives the same numbers without building the pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import epoch_ms_date, finite_axes, floor_to, magnitude
-from sensorlake.operators.joins import owner_pairs
+from sensorlake.operators.joins import align_nearest, owner_pairs
 from sensorlake.operators.sessions import sessionize, tag_sessions
 from sensorlake.plans.zones import owner_aligned, zone_tables
 from sensorlake.sources import tables
@@ -172,18 +172,34 @@ def time_aggregates(step_trusted: DataFrame, accel_trusted: DataFrame, bucket_ms
     return _pair_means(grouped)
 
 
+def rms_acceleration() -> Column:
+    """Root mean square of the acceleration over rows with all three axes."""
+    complete = F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("z").isNotNull()
+    return F.sqrt(F.avg(F.when(complete, magnitude(F.col("x"), F.col("y"), F.col("z")) ** 2)))
+
+
 def balance_metrics(aligned: DataFrame) -> DataFrame:
     """Per device over owner-aligned pairs: rows, means and RMS acceleration."""
-    complete = F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("z").isNotNull()
-    sq = F.when(complete, magnitude(F.col("x"), F.col("y"), F.col("z")) ** 2)
     return aligned.groupBy("serialnumber").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.avg(F.col("distancefromobject").cast("double")).alias("avg_distance"),
         *[F.avg(F.col(a).cast("double")).alias(f"avg_{a}") for a in AXES],
-        F.sqrt(F.avg(sq)).alias("rms_accel"),
+        rms_acceleration().alias("rms_accel"),
     )
 
 
+def weekly_trend(aligned: DataFrame) -> DataFrame:
+    """Balance measures per device and week (Monday, UTC), and the change of RMS acceleration since its last week."""
+    week = F.trunc(epoch_ms_date(F.col("sensorreadingtime")), "week").alias("week_start")
+    weeks = aligned.groupBy("serialnumber", week).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg(F.col("distancefromobject").cast("double")).alias("avg_distance"),
+        rms_acceleration().alias("rms_accel"),
+    )
+    before = F.lag("rms_accel").over(Window.partitionBy("serialnumber").orderBy("week_start"))
+    return weeks.withColumn("rms_ratio", F.try_divide("rms_accel", before))
+
+
 def fanout_by_day(step_trusted: DataFrame, accel_trusted: DataFrame, curated: DataFrame) -> DataFrame:
     """Per day: step rows, time-only pairs and owner-and-time pairs, counted from partials."""
     step = step_trusted.where(F.col("sensorreadingtime").isNotNull())
@@ -293,6 +309,17 @@ def customer_balance_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return balance_metrics(owner_aligned(t["step_trainer_trusted"], t["accelerometer_trusted"], t["customer_curated"]))
 
 
+def weekly_balance_trend(spark: SparkSession, folder: str) -> DataFrame:
+    t = zone_tables(spark, folder)
+    return weekly_trend(owner_aligned(t["step_trainer_trusted"], t["accelerometer_trusted"], t["customer_curated"]))
+
+
+def align_nearest_reading(spark: SparkSession, folder: str, max_gap_ms: int = 250) -> DataFrame:
+    t = zone_tables(spark, folder)
+    owners = owner_pairs(t["customer_curated"])
+    return align_nearest(t["step_trainer_trusted"], t["accelerometer_trusted"], owners, max_gap_ms)
+
+
 def time_join_fanout_by_day(spark: SparkSession, folder: str) -> DataFrame:
     t = zone_tables(spark, folder)
     return fanout_by_day(t["step_trainer_trusted"], t["accelerometer_trusted"], t["customer_curated"])

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import consents, epoch_ms_date
 from sensorlake.operators import dedup
-from sensorlake.operators.joins import join_semi
-from sensorlake.operators.privacy import deidentify
-from sensorlake.plans.zones import accelerometer_landing_to_trusted, zone_tables
-from sensorlake.schemas import ACCELEROMETER_COLUMNS, CONSENT, PERSONAL_COLUMNS, ddl, names
+from sensorlake.operators.joins import join_inner, join_semi
+from sensorlake.operators.privacy import deidentify, drop_fields
+from sensorlake.plans.zones import accelerometer_landing_to_trusted, customer_trusted, zone_tables
+from sensorlake.schemas import ACCELEROMETER_COLUMNS, CONSENT, CUSTOMER_COLUMNS, PERSONAL_COLUMNS, ddl, names
 from sensorlake.sources import tables
 from sensorlake.sources.catalog import (
     BATCH_COLUMN, DEFAULT_DATABASE, delete_rows, exists, publish, readings_path, register_readings, register_table,
@@ -92,6 +92,13 @@ def purge_withdrawn(accel_trusted: DataFrame, customers: DataFrame) -> DataFrame
 # Jobs ----------------------------------------------------------------------
 
 
+def readings_without_customer_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Phone readings joined with their trusted customers, once per pair, without the customers' fields."""
+    trusted = customer_trusted(tables.customer_landing(spark, folder))
+    joined = join_inner(tables.accelerometer_landing(spark, folder), trusted, ["user"], ["email"])
+    return drop_fields(joined, names(CUSTOMER_COLUMNS))
+
+
 def deidentify_customers(spark: SparkSession, folder: str, secret: str = TEST_SECRET) -> DataFrame:
     return release_customers(zone_tables(spark, folder)["customer_curated"], secret)
 

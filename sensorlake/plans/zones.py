@@ -171,26 +171,28 @@ def build_lake_tables(
     root: str,
     database: str = DEFAULT_DATABASE,
 ) -> dict[str, DataFrame]:
-    """Run the five jobs in order, each reading what the previous ones saved."""
-    ct = publish(customer_trusted(landing["customer_landing"]), root, "trusted", "customer_trusted", database)
-    assert_no_nulls(ct, CONSENT, "customer_trusted")
-    at = publish_readings(
-        accelerometer_trusted(landing["accelerometer_landing"], ct), root, "accelerometer_trusted",
+    """Run the five jobs in order, each reading by table name what the previous ones saved."""
+
+    def named(table: str) -> DataFrame:
+        return spark.table(f"{database}.{table}")
+
+    publish(customer_trusted(landing["customer_landing"]), root, "trusted", "customer_trusted", database)
+    trusted = named("customer_trusted")
+    assert_no_nulls(trusted, CONSENT, "customer_trusted")
+    publish_readings(
+        accelerometer_trusted(landing["accelerometer_landing"], trusted), root, "accelerometer_trusted",
         ACCELEROMETER_COLUMNS, database,
     )
-    cc = publish(customer_curated(ct, landing["accelerometer_landing"]), root, "curated", "customer_curated", database)
-    st = publish_readings(
-        step_trainer_trusted(landing["step_trainer_landing"], cc), root, "step_trainer_trusted",
+    publish(customer_curated(trusted, landing["accelerometer_landing"]), root, "curated", "customer_curated", database)
+    publish_readings(
+        step_trainer_trusted(landing["step_trainer_landing"], named("customer_curated")), root, "step_trainer_trusted",
         STEP_TRAINER_COLUMNS, database,
     )
-    ml = publish(machine_learning_curated(st, at), root, "curated", "machine_learning_curated", database)
-    return {
-        "customer_trusted": ct,
-        "accelerometer_trusted": at,
-        "customer_curated": cc,
-        "step_trainer_trusted": st,
-        "machine_learning_curated": ml,
-    }
+    publish(
+        machine_learning_curated(named("step_trainer_trusted"), named("accelerometer_trusted")), root, "curated",
+        "machine_learning_curated", database,
+    )
+    return {table: named(table) for table in BUILT_TABLES}
 
 
 def build_lake(

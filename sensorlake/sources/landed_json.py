@@ -18,10 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.schemas import SOURCE_COLUMNS
+from sensorlake.workspace import saved
 
 _INT_KINDS = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
 _NUMBER_KINDS = f"{{kind}} IN {_INT_KINDS} OR {{kind}} IN ('FLOAT', 'DOUBLE') OR {{kind}} LIKE 'DECIMAL%'"
@@ -194,27 +195,31 @@ def strict_load(lines: DataFrame, source: str) -> DataFrame:
 def read_landed_files(spark: SparkSession, folder: str, source: str) -> DataFrame:
     """Landed-line rows from the JSON-lines files under ``folder`` and its subfolders.
 
-    Each file is read whole (``wholetext``), which gives exact line numbers; a
-    single landed file must therefore fit in one task's memory. ``landed_at`` is
-    the file's modification time and ``line_id`` a 64-bit hash of path and line.
+    Large files are split over tasks. Each stretch of a file numbers its own lines;
+    the stretches' line counts, summed up, then give the numbers within the file.
+    ``landed_at`` is the file's modification time and ``line_id`` a 64-bit hash of
+    path and line number.
     """
-    files = (
-        spark.read.option("recursiveFileLookup", True)
-        .text(folder, wholetext=True)
-        .select(
+    lines = saved(
+        spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder).select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_modification_time").alias("landed_at"),
-            F.regexp_replace("value", "\r?\n$", "").alias("value"),
-        )
+            F.col("_metadata.file_block_start").alias("_stretch"),
+            F.monotonically_increasing_id().alias("_at"),  # lines of a stretch follow each other in one task
+            F.regexp_replace("value", "\r$", "").alias("line"),
+        ),
+        "landed-lines",
     )
-    lines = files.select(
-        "path", "landed_at", F.posexplode(F.split("value", "\r?\n")).alias("pos", "line")
+    in_file = Window.partitionBy("path").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = lines.groupBy("path", "_stretch").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n")).select(
+        "path", "_stretch", (F.coalesce(F.sum("_n").over(in_file), F.lit(0)) - F.col("_first")).alias("_shift")
     )
-    return lines.select(
-        F.xxhash64("path", "pos").alias("line_id"),
+    number = F.col("_at") + F.col("_shift")
+    return lines.join(stretches, ["path", "_stretch"]).select(
+        F.xxhash64("path", number).alias("line_id"),
         F.lit(source).alias("source"),
         "path",
-        (F.col("pos") + 1).cast("int").alias("line_number"),
+        (number + 1).cast("int").alias("line_number"),
         "landed_at",
         "line",
     )

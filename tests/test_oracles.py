@@ -2,7 +2,7 @@
 
 import pytest
 
-from sensorlake.plans import activity, landing, quality, release, training, zones
+from sensorlake.plans import activity, consent, landing, quality, release, training, zones
 from sensorlake.plans.sql import oracle_queries
 from tests.compare import assert_same
 
@@ -53,6 +53,11 @@ JOBS = {
     "training_table_release": release.training_table_release,
     "write_partitioned_readings": release.write_partitioned_readings,
     "purge_withdrawn_readings": release.purge_withdrawn_readings,
+    "consent_history": consent.consent_history,
+    "readings_under_consent": consent.readings_under_consent,
+    "drop_fields": release.readings_without_customer_fields,
+    "align_nearest_reading": activity.align_nearest_reading,
+    "weekly_balance_trend": activity.weekly_balance_trend,
     "clean_training_table": training.clean_training_table,
 }
 

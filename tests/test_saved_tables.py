@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.operators.joins import join_semi
-from sensorlake.plans import landing, release, zones
+from sensorlake.plans import landing, release, upkeep, zones
 from sensorlake.schemas import ACCELEROMETER_COLUMNS, CUSTOMER_COLUMNS, LANDED_LINE_COLUMNS, ddl, names
 from sensorlake.sources import tables
 from sensorlake.streaming import incremental
@@ -84,6 +84,56 @@ def test_lake_from_nested_json_files(spark, tmp_path):
     assert {name: spark.table(f"files_db.{name}").count() for name in built} == sizes
 
 
+def test_refresh_takes_each_file_once(spark, tmp_path):
+    """Made-up lines: a customer who consents only now, a reading, a bad line and a device reading."""
+    start = dict(zip(["customer_landing", "accelerometer_landing", "step_trainer_landing"], fixture.frames(spark), strict=True))
+    lines = [
+        (1, "customer", "c.json", 1, None, '{"email": "d@example.com", "serialNumber": "S4", "shareWithResearchAsOfDate": 7}'),
+        (2, "accelerometer", "a.json", 1, None, '{"USER": "a@example.com", "TIMESTAMP": 9000, "x": 1.0, "y": 0.0, "z": 0.0}'),
+        (3, "accelerometer", "a.json", 2, None, '{"user": '),
+        (4, "step_trainer", "s.json", 1, None, '{"sensorReadingTime": 4000, "serialNumber": "S4", "distanceFromObject": 5}'),
+    ]
+    lines = spark.createDataFrame(lines, ddl(LANDED_LINE_COLUMNS))
+    whole, parts = f"{tmp_path}/whole", f"{tmp_path}/parts"
+    upkeep.start_lake(spark, start, whole, "whole_db")
+    changed = {r[0]: (r[1], r[2]) for r in upkeep.refresh_lake(spark, lines, whole, "whole_db").collect()}
+    assert changed == {
+        "customer_trusted": (5, 6), "accelerometer_trusted": (6, 8), "customer_curated": (4, 5),
+        "step_trainer_trusted": (5, 6), "machine_learning_curated": (6, 7),
+    }
+    bad = spark.read.parquet(f"{whole}/quarantine/accelerometer_bad_lines").select("path", "line_number").collect()
+    assert [tuple(r) for r in bad] == [("a.json", 2)]
+    again = upkeep.refresh_lake(spark, lines, whole, "whole_db").collect()
+    assert all(r.n_before == r.n_after == changed[r.table_name][1] for r in again)
+    upkeep.start_lake(spark, start, parts, "parts_db")
+    upkeep.refresh_lake(spark, lines.where("path = 'a.json'"), parts, "parts_db")
+    upkeep.refresh_lake(spark, lines, parts, "parts_db")
+    for table in changed:
+        one, other = spark.table(f"whole_db.{table}"), spark.table(f"parts_db.{table}")
+        assert one.exceptAll(other).isEmpty() and other.exceptAll(one).isEmpty()
+
+
+def test_erased_people_leave_no_row_in_any_file(spark, lake, tmp_path):
+    folder, root, feed = lake
+    start = {t: tables.read_landing(spark, folder, t) for t in ("customer_landing", "accelerometer_landing", "step_trainer_landing")}
+    upkeep.start_lake(spark, start, root, "erase_db")
+    release.write_partitioned_readings(spark, folder, root, "erase_db")
+    land(spark, feed, 9000, ["g@example.com", "a@example.com"])
+    incremental.gate_accelerometer_files(
+        spark, feed, start["customer_landing"], root, f"{tmp_path}/bad", f"{tmp_path}/ckpt", 1, "erase_db"
+    )
+    changed = {r[0]: (r[1], r[2]) for r in upkeep.erase_withdrawn_customers(spark, start, root, "erase_db").collect()}
+    assert changed == {
+        "customer_trusted": (5, 4), "accelerometer_trusted": (8, 6), "customer_curated": (4, 3),
+        "step_trainer_trusted": (5, 4), "machine_learning_curated": (6, 5),
+    }
+    for zone in ("trusted", "curated"):
+        files = spark.read.option("recursiveFileLookup", True).schema("user string, email string, serialnumber string")
+        assert files.parquet(f"{root}/{zone}").where("'g@example.com' in (user, email) or serialnumber = 'S7'").isEmpty()
+    again = upkeep.erase_withdrawn_customers(spark, start, root, "erase_db")
+    assert again.where("n_before <> n_after").isEmpty()
+
+
 def test_partitioned_table_may_be_empty(spark, tmp_path):
     folder = f"{tmp_path}/in"
     cl, al, sl = fixture.frames(spark)
