@@ -61,6 +61,17 @@ def _gate_stream(
     return rows.where(F.col(BATCH_COLUMN) > BUILT_BATCH).drop(BATCH_COLUMN)
 
 
+def trusted_emails(customers: DataFrame) -> DataFrame:
+    """The emails whose phone readings pass: those of consenting customer records."""
+    return customer_trusted(customers).select("email").where(F.col("email").isNotNull()).dropDuplicates()
+
+
+def curated_serials(customers: DataFrame, accel_landing: DataFrame) -> DataFrame:
+    """The serials whose device readings pass: those of consenting customers with phone readings."""
+    curated = customer_curated(customer_trusted(customers), accel_landing)
+    return curated.select("serialnumber").where(F.col("serialnumber").isNotNull()).dropDuplicates()
+
+
 def gate_accelerometer_files(
     spark: SparkSession,
     feed: str,
@@ -72,9 +83,9 @@ def gate_accelerometer_files(
     database: str = DEFAULT_DATABASE,
 ) -> DataFrame:
     """Append readings of consenting customers from new files to ``accelerometer_trusted``; return all appended rows."""
-    emails = customer_trusted(customers).select("email").where(F.col("email").isNotNull()).dropDuplicates()
     return _gate_stream(
-        spark, feed, "accelerometer", emails, "user", "email", root, bad, checkpoint, max_files_per_trigger, database
+        spark, feed, "accelerometer", trusted_emails(customers), "user", "email", root, bad, checkpoint,
+        max_files_per_trigger, database,
     )
 
 
@@ -90,15 +101,9 @@ def gate_step_trainer_files(
     database: str = DEFAULT_DATABASE,
 ) -> DataFrame:
     """Append readings of curated customers' devices from new files to ``step_trainer_trusted``; return all appended rows."""
-    serials = (
-        customer_curated(customer_trusted(customers), accel_landing)
-        .select("serialnumber")
-        .where(F.col("serialnumber").isNotNull())
-        .dropDuplicates()
-    )
     return _gate_stream(
-        spark, feed, "step_trainer", serials, "serialnumber", "serialnumber", root, bad, checkpoint,
-        max_files_per_trigger, database,
+        spark, feed, "step_trainer", curated_serials(customers, accel_landing), "serialnumber", "serialnumber", root,
+        bad, checkpoint, max_files_per_trigger, database,
     )
 
 
