@@ -45,12 +45,23 @@ FUNNEL = [
     ("training", "machine_learning_curated"),
 ]
 
+TRAINING = "machine_learning_curated"
+
 _UNICODE_TRIM = r"^(?U)\s+|(?U)\s+$"
 
 
 # Table transformations -----------------------------------------------------
 
 
+def training_pair_counts(t: dict[str, DataFrame]) -> DataFrame:
+    """``(serialnumber, n_pairs)`` per device and time: rows of the training table, counted without building them."""
+    step = t["step_trainer_trusted"].groupBy("serialnumber", "sensorreadingtime").agg(F.count(F.lit(1)).alias("_step"))
+    phone = t["accelerometer_trusted"].groupBy("timestamp").agg(F.count(F.lit(1)).alias("_phone"))
+    return step.join(phone, F.col("sensorreadingtime") == F.col("timestamp")).select(
+        "serialnumber", (F.col("_step") * F.col("_phone")).alias("n_pairs")
+    )
+
+
 def consent_status(customers: DataFrame) -> DataFrame:
     """Customers counted by the consent state of their latest record."""
     latest = dedup.latest_customer_versions(customers)
@@ -193,21 +204,29 @@ def dedup_step_exact(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     t = zone_tables(spark, folder)
-    return audit.row_counts([(ZONE_OF[n], n, t[n]) for n in LANDING_AND_BUILT])
+    counts = audit.row_counts([(ZONE_OF[n], n, t[n]) for n in LANDING_AND_BUILT if n != TRAINING])
+    pairs = training_pair_counts(t).agg(F.coalesce(F.sum("n_pairs"), F.lit(0)).cast("bigint").alias("n_rows"))
+    return counts.unionByName(pairs.select(F.lit(ZONE_OF[TRAINING]).alias("zone"), F.lit(TRAINING).alias("table_name"), "n_rows"))
 
 
 def audit_nulls(spark: SparkSession, folder: str) -> DataFrame:
     """Null counts of every column; fails if a trusted customer lacks a consent date."""
     t = zone_tables(spark, folder)
     audit.assert_no_nulls(t["customer_trusted"], CONSENT, "customer_trusted")
-    return _union([audit.null_counts(t[n], n) for n in LANDING_AND_BUILT])
+    pairs = audit.pair_null_counts(
+        t["step_trainer_trusted"], t["accelerometer_trusted"], "sensorreadingtime", "timestamp", "user", TRAINING
+    )
+    return _union([*(audit.null_counts(t[n], n) for n in LANDING_AND_BUILT if n != TRAINING), pairs])
 
 
 def audit_consistency(spark: SparkSession, folder: str) -> DataFrame:
     t = zone_tables(spark, folder)
+    t[TRAINING] = training_pair_counts(t)
     return _union(
         [
-            audit.reconcile(t[child], ccol, t[parent], pcol, f"{child}.{ccol}>{parent}.{pcol}")
+            audit.reconcile(
+                t[child], ccol, t[parent], pcol, f"{child}.{ccol}>{parent}.{pcol}", "n_pairs" if child == TRAINING else None
+            )
             for child, ccol, parent, pcol in CONSISTENCY_CHECKS
         ]
     )
@@ -246,6 +265,7 @@ def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def consent_funnel(spark: SparkSession, folder: str) -> DataFrame:
     t = zone_tables(spark, folder)
+    t[TRAINING] = training_pair_counts(t)
     return _union([distinct_serials(t[table], stage, i + 1) for i, (stage, table) in enumerate(FUNNEL)])
 
 

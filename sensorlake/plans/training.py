@@ -24,6 +24,7 @@ from sensorlake.operators.joins import align_on_owner_and_time, join_semi, owner
 from sensorlake.plans.zones import zone_tables
 from sensorlake.schemas import CONSENT
 from sensorlake.sources import tables
+from sensorlake.workspace import saved
 
 AXES = ["x", "y", "z"]
 
@@ -91,14 +92,14 @@ def motion_clusters(accel_trusted: DataFrame, k: int = 4, seed: int = 7) -> Data
     features = features.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
+        summary = model.transform(features).groupBy(F.col("cluster").cast("int").alias("cluster")).agg(
+            F.count(F.lit(1)).alias("n_readings"),
+            *[F.avg(a).alias(f"center_{a}") for a in AXES],
+            F.avg(magnitude(F.col("x"), F.col("y"), F.col("z"))).alias("mean_magnitude"),
+        )
+        return saved(summary, "motion-clusters")  # k rows, taken while the features are still there
     finally:
         features.unpersist()
-    labelled = model.transform(features)
-    return labelled.groupBy(F.col("cluster").cast("int").alias("cluster")).agg(
-        F.count(F.lit(1)).alias("n_readings"),
-        *[F.avg(a).alias(f"center_{a}") for a in AXES],
-        F.avg(magnitude(F.col("x"), F.col("y"), F.col("z"))).alias("mean_magnitude"),
-    )
 
 
 def step_model(training: DataFrame, near_cm: int = 100, seed: int = 11, test_fraction: float = 0.25) -> DataFrame:

@@ -39,3 +39,16 @@ def test_step_model_beats_or_matches_majority_on_held_out_rows(spark, medium):
     assert got["n_train"] > 0 and got["n_test"] > 0
     assert got["test_accuracy"] >= majority - 0.02
     assert 0.0 <= got["test_auc"] <= 1.0
+
+
+def test_step_model_learns_a_known_pattern(spark):
+    """Made-up readings: the foot is near exactly when x is high, but for some noise. A constant model fails."""
+    from pyspark.sql import functions as F
+
+    noise = F.rand(3)
+    rows = spark.range(4000).select(
+        *[(F.rand(seed).cast("float")).alias(axis) for seed, axis in enumerate("xyz")], noise.alias("noise")
+    ).withColumn("distancefromobject", F.when(F.col("x") + 0.1 * F.col("noise") > 0.55, 50).otherwise(200))
+    got = training.step_model(rows).first()
+    assert 0.4 < got["test_step_rate"] < 0.6
+    assert got["test_accuracy"] > 0.9 and got["test_auc"] > 0.95
