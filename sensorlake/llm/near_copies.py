@@ -35,7 +35,7 @@ _random = np.random.default_rng(20240229)
 FACTORS = _random.integers(1, 1 << 63, BANDS * BAND, np.uint64) * np.uint64(2) + np.uint64(1)
 SHIFTS = _random.integers(0, 1 << 63, BANDS * BAND, np.uint64)
 
-SHINGLE_ROWS = "row long, doc_id long, same binary, size int, bands array<long>, shingles binary"
+SHINGLE_ROWS = "row long, doc_id long, text_hash long, same binary, size int, bands array<long>, shingles binary"
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -67,16 +67,16 @@ def shingle_rows(documents: DataFrame, size: int) -> DataFrame:
             sets = [shingles(hashes.of(plain_words(x.lower().encode())), size) for x in texts_of(batch)]
             raw = [x.tobytes() for x in sets]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(row, row + len(sets))), batch["doc_id"].cast(pa.int64()),
+                [pa.array(np.arange(row, row + len(sets))), batch["doc_id"].cast(pa.int64()), batch["text_hash"],
                  pa.array([xxhash.xxh3_128_digest(x) if x else None for x in raw], pa.binary()),
                  pa.array([len(x) for x in sets], pa.int32()),
                  pa.array([bands_of(minhashes(x)) if len(x) else [] for x in sets], pa.list_(pa.int64())),
                  pa.array(raw, pa.binary())],
-                names=["row", "doc_id", "same", "size", "bands", "shingles"],
+                names=["row", "doc_id", "text_hash", "same", "size", "bands", "shingles"],
             )
             row += len(sets)
 
-    return documents.select("doc_id", "text").mapInArrow(run, SHINGLE_ROWS)
+    return documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(run, SHINGLE_ROWS)
 
 
 def least_matches(threshold: float, tolerance: float) -> list[int]:
@@ -201,6 +201,11 @@ def near_copies(
     lower case without punctuation. Texts without words have no links. Repeated rows
     are copies of each other. A null doc_id is never the smallest, unless all are null.
     """
+    return text_classes(documents, threshold, shingle_words, tolerance).drop("text_hash")
+
+
+def text_classes(documents: DataFrame, threshold: float, shingle_words: int, tolerance: float) -> DataFrame:
+    """:func:`near_copies` with a hash of each row's text, which tells apart rows that share a doc_id."""
     rows = saved(shingle_rows(documents, shingle_words), "shingles")
     texts = saved(
         rows.where("same is not null").groupBy("same").agg(
@@ -237,20 +242,25 @@ def near_copies(
     described = described.join(named, "class").select(
         "same", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
     )
-    return rows.select("doc_id", "same").join(described, "same", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+    return rows.select("doc_id", "text_hash", "same").join(described, "same", "left").select(
+        "doc_id", "text_hash", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
 
 
-def keep_one_of_each(documents: DataFrame) -> DataFrame:
+def keep_one_of_each(
+    documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5, tolerance: float = 1e-6
+) -> DataFrame:
     """``documents`` with one document of each class of near copies, the one with the smallest doc_id.
 
-    All columns are kept. Repeated rows of one document stay once; rows with a null
-    doc_id cannot be told apart and stay.
+    All columns are kept. Repeated rows of one document stay once. Rows that share a
+    doc_id but not their text are judged each. Rows with a null doc_id stay.
     """
-    dropped = near_copies(documents).where("class_id <> doc_id").select("doc_id").distinct()
+    classes = text_classes(documents, threshold, shingle_words, tolerance)
+    dropped = classes.where("class_id <> doc_id").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
     text = "_text_hash"
-    left = documents.join(dropped, "doc_id", "left_anti").withColumn(text, F.xxhash64("text"))
+    left = documents.withColumn(text, F.xxhash64("text")).join(
+        dropped, (F.col("doc_id") == F.col("_id")) & (F.col(text) == F.col("_hash")), "left_anti"
+    )
     return left.dropDuplicates(["doc_id", text]).drop(text)
 
 
