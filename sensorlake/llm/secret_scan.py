@@ -1,6 +1,7 @@
 """Secrets in texts: patterns first, then confirmation by the structure of what they encode.
 
-Long runs of base64 or hex are decoded and parsed. A span is reported as a key when
+Long runs of base64 or hex are decoded and parsed; base64 that is wrapped over lines,
+with real line ends or escaped ones as in JSON strings, counts as one run. A span is reported as a key when
 the bytes are a DER sequence whose nested lengths add up, or an OpenSSH key whose
 length-prefixed fields do, and as a token when its first part is the JSON header of
 a signed token. Random identifiers and digests fail these tests.
@@ -32,8 +33,14 @@ ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("[0-9a-f]{24,}")
 SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 ENCODED = re.compile("[A-Za-z0-9+/_-]{40,}={0,2}")
-ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]++)-----END \1-----")
-SHORTEST = 20  # characters without white space that any kind but ``assign`` needs
+ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s\\]++)-----END \1-----")
+#: The first line of base64 that can be a DER sequence or an OpenSSH key, at the start of a word or line.
+KEY_START = re.compile(r"(?:(?<![A-Za-z0-9+/_-])|(?<=\\[nr]))(?:M[A-I]|b3BlbnNz)[A-Za-z0-9+/_-]{6,}")
+LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+LINE_END = re.compile(r"[ \t]*(?:\\+[nr]|[\n\r])(?:\\+[nrt]|\s)*")
+PADDING = re.compile("={0,2}")
+MAGIC = b"openssh-key-v1\0"
+SHORTEST = 20  # characters without white space that any kind but ``assign`` and wrapped keys needs
 
 SPANS = "array<struct<kind: int, start: int, end: int>>"
 
@@ -43,7 +50,7 @@ def decoded(text: str) -> bytes:
     try:
         if re.fullmatch("(?:[0-9a-fA-F]{2})+", text):
             return bytes.fromhex(text)
-        plain = re.sub(r"\s+", "", text).rstrip("=").translate(str.maketrans("-_", "+/"))
+        plain = re.sub(r"\\+[nrt]|\\+|\s+", "", text).rstrip("=").translate(str.maketrans("-_", "+/"))
         return base64.b64decode(plain + "=" * (-len(plain) % 4), validate=True)
     except (binascii.Error, ValueError):
         return b""
@@ -64,9 +71,8 @@ def der_length(data: bytes, at: int) -> tuple[int, int]:
 
 def is_key(data: bytes) -> bool:
     """Whether bytes are a whole DER sequence of two elements or more, or an OpenSSH key."""
-    magic = b"openssh-key-v1\0"
-    if data.startswith(magic):
-        at = len(magic)
+    if data.startswith(MAGIC):
+        at = len(MAGIC)
         for _ in range(3):  # cipher, key derivation and its options
             at += 4 + int.from_bytes(data[at : at + 4], "big")
         return at + 4 <= len(data)
@@ -83,6 +89,47 @@ def is_key(data: bytes) -> bool:
     return at == end and elements >= 2
 
 
+def key_size(data: bytes) -> int:
+    """The length that the key at the start of ``data`` states for itself; 0 if it states none."""
+    if not data.startswith(MAGIC):
+        return max(der_length(data, 0)[1], 0) if data[:1] == b"\x30" else 0
+    at = len(MAGIC)
+    for _ in range(3):
+        at += 4 + int.from_bytes(data[at : at + 4], "big")
+    keys, at = int.from_bytes(data[at : at + 4], "big"), at + 4
+    for _ in range(keys + 1):  # public keys, then the private ones together
+        if at + 4 > len(data):
+            return 0
+        at += 4 + int.from_bytes(data[at : at + 4], "big")
+    return at
+
+
+def wrapped_key_end(text: str, start: int) -> int:
+    """The end of the base64 key that starts at ``start`` and may go on over lines; -1 if there is none.
+
+    Lines are read for as long as the key's own length asks for; its last character ends a line or word.
+    """
+    first = decoded(text[start : start + 8])
+    most = -(-key_size(first) * 4 // 3) if first[:1] == b"\x30" else len(text)
+    if most > len(text) - start and first[:1] == b"\x30":
+        return -1
+    lines, n, at = [], 0, start
+    while n < most and (line := LINE.match(text, at)):
+        lines.append((n, at, line[0]))
+        n += len(line[0])
+        gap = LINE_END.match(text, line.end())
+        at = gap.end() if gap else len(text)
+    joined = "".join(x[2] for x in lines)[:most]
+    data = decoded(joined[: len(joined) - (len(joined) % 4 == 1)])
+    size = key_size(data)
+    if not 0 < size <= len(data) or not is_key(data[:size]):
+        return -1
+    length = -(-size * 4 // 3)
+    before, at, _ = next(x for x in reversed(lines) if x[0] < length)
+    end = at + length - before
+    return -1 if LINE.match(text, end) else PADDING.match(text, end).end()
+
+
 def is_signed_header(part: str) -> bool:
     try:
         header = json.loads(decoded(part))
@@ -101,12 +148,15 @@ def secret_spans(text: str) -> list[tuple[int, int, int]]:
     lower = text.lower()
     if any(word in lower for word in ASSIGN_WORDS):
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
+    keys = [(m.start(), 3, m.end()) for m in ARMOUR.finditer(text) if is_key(decoded(m[2]))]
+    for m in KEY_START.finditer(text):
+        if not any(a <= m.start() < b for a, _, b in keys) and (end := wrapped_key_end(text, m.start())) > 0:
+            keys.append((m.start(), 3, end))
     if max(map(len, text.split()), default=0) < SHORTEST:
-        return sorted(found)
+        return sorted(found + keys)
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    keys = [(m.start(), 3, m.end()) for m in ARMOUR.finditer(text) if is_key(decoded(m[2]))]
     for m in ENCODED.finditer(text):
         if not any(a <= m.start() < b for a, _, b in keys) and is_key(decoded(m[0])):
             keys.append((m.start(), 3, m.end()))
