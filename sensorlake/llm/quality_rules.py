@@ -2,8 +2,8 @@
 
 Measures and rules are built-in functions over one document. Failures are then
 summed by host (the ``source`` column), each host's rate is shrunk towards the
-rate of all hosts by a beta prior fitted to the hosts, and the verdict joins back:
-on a host with a bad record, documents must pass the strict rules as well.
+rate of all hosts by a beta prior fitted to the hosts, and the verdict joins back: the worse the
+record, the less a document may exceed the strict limits. Clear failures go on any host.
 """
 
 from __future__ import annotations
@@ -77,14 +77,17 @@ def measures(text: Column) -> Column:
     )
 
 
-def rules(m: Column) -> dict[str, Column]:
-    """The strict rules over measures, true where a document fails."""
-    mean = m["word_chars"] / F.greatest(m["n_words"], F.lit(1))
-    return {
-        "odd_words": (mean < 2) | (mean > 20),
-        "many_symbols": m["n_symbols"] * 10 > m["n_words"],
-        "dup_lines": m["n_dup_lines"] >= 10,
-    }
+def excess(m: Column) -> Column:
+    """How far measures exceed the strict limits: over 0 a rule fails, from 1 the failure is clear on any host.
+
+    Strict and clear limits: mean word length 20 and 40, or 2 and 1.5; symbols a word
+    0.1 and 0.3; repeated lines 9 and 29. The worst rule counts.
+    """
+    words = F.greatest(m["n_words"], F.lit(1))
+    mean = m["word_chars"] / words
+    return F.greatest(
+        (mean - 20) / 20, (2 - mean) / 0.5, (m["n_symbols"] * 10 - m["n_words"]) / (words * 2), (m["n_dup_lines"] - 9) / 20
+    )
 
 
 def failed(m: Column) -> Column:
@@ -93,11 +96,12 @@ def failed(m: Column) -> Column:
 
 
 def host_verdicts(rated: DataFrame, worst_rate: float = 0.5) -> DataFrame:
-    """``(host, rate, bad_host)`` from rows of ``host`` and ``fails``.
+    """``(host, rate, bad_host, leeway)`` from rows of ``host`` and ``fails``.
 
     The prior's mean and weight are those of a beta distribution with the mean and
     variance of the hosts' rates, so hosts with few documents stay near the mean.
-    A null host counts as a host of its own.
+    A null host counts as a host of its own. ``leeway`` is the excess that documents of
+    the host may have: near 1 without failures, less with each, and 0 from ``worst_rate``.
     """
     hosts = rated.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("fails").cast("long")).alias("bad"))
     rate = F.col("bad") / F.col("n")
@@ -105,53 +109,54 @@ def host_verdicts(rated: DataFrame, worst_rate: float = 0.5) -> DataFrame:
     mean = seen.mean or 0.0
     weight = max(mean * (1 - mean) / max(seen.var or 0.0, 1e-9) - 1, 1.0)
     shrunk = (F.col("bad") + mean * weight) / (F.col("n") + weight)
-    return hosts.select("host", shrunk.alias("rate"), (shrunk > worst_rate).alias("bad_host"))
+    leeway = F.when(F.col("bad_host"), 0.0).otherwise(1 - F.col("rate") / max(worst_rate, 1e-9))
+    rated_hosts = hosts.select("host", shrunk.alias("rate"), (shrunk > worst_rate).alias("bad_host"))
+    return rated_hosts.withColumn("leeway", leeway)
+
+
+def too_far(beyond: Column, leeway: Column) -> Column:
+    """Whether a document with this excess goes; one within the strict limits never does."""
+    return (beyond > 0) & ((beyond >= 1) | (beyond > leeway))
 
 
 def rate_documents(documents: DataFrame, worst_rate: float = 0.5) -> DataFrame:
     """``doc_id``, the measures, ``base_failed``, the host's ``rate`` and ``kept`` of each row.
 
-    Kept: documents that pass the common rules and, on a host whose shrunk rate of
-    failures is over ``worst_rate``, the strict ones. Repeated rows are judged each;
-    an empty table gives an empty result.
+    Kept: documents that pass the common rules and exceed the strict limits by no more
+    than the leeway of their host, which is none where its shrunk rate of failures is
+    over ``worst_rate``. Repeated rows are judged each; an empty table gives an empty result.
     """
     m = F.col("m")
-    strict = F.lit(False)
-    for rule in rules(m).values():
-        strict = strict | rule
     measured = documents.select("doc_id", F.col("source").alias("host"), measures(F.col("text")).alias("m"))
     rated = saved(
-        measured.select("doc_id", "host", "m.*", failed(m).alias("base_failed"), strict.alias("strict_failed")), "rated"
+        measured.select("doc_id", "host", "m.*", failed(m).alias("base_failed"), excess(m).alias("excess")), "rated"
     )
-    hosts = host_verdicts(rated.select("host", (F.col("base_failed") | F.col("strict_failed")).alias("fails")), worst_rate)
+    hosts = host_verdicts(rated.select("host", (F.col("base_failed") | (F.col("excess") > 0)).alias("fails")), worst_rate)
     joined = rated.join(hosts.withColumnRenamed("host", "of_host"), F.col("host").eqNullSafe(F.col("of_host")), "left")
-    kept = ~F.col("base_failed") & ~(F.col("bad_host") & F.col("strict_failed"))
+    kept = ~F.col("base_failed") & ~too_far(F.col("excess"), F.col("leeway"))
     return joined.select("doc_id", *MEASURES, "base_failed", kept.alias("kept"), F.col("rate").alias("host_fail_rate"))
 
 
 def keep_good_documents(documents: DataFrame, worst_rate: float = 0.5, broadcast_hosts: int = 100_000) -> DataFrame:
     """The rows of ``documents`` that ``rate_documents`` keeps, with all their columns.
 
-    The bad hosts go to every task if there are at most ``broadcast_hosts`` of them;
+    The hosts' leeways go to every task if there are at most ``broadcast_hosts`` of them;
     more are joined by shuffling.
     """
-    strict = F.lit(False)
-    for rule in rules(F.col("m")).values():
-        strict = strict | rule
     rated = saved(
         documents.select(
             F.struct(*documents.columns).alias("row"), F.col("source").alias("host"), measures(F.col("text")).alias("m")
-        ).select("row", F.struct("host", failed(F.col("m")).alias("base"), strict.alias("strict")).alias("rating")),
+        ).select("row", F.struct("host", failed(F.col("m")).alias("base"), excess(F.col("m")).alias("excess")).alias("rating")),
         "rated-documents",
     )
-    fails = F.col("rating.base") | F.col("rating.strict")
+    fails = F.col("rating.base") | (F.col("rating.excess") > 0)
     hosts = host_verdicts(rated.select("rating.host", fails.alias("fails")), worst_rate)
-    bad = saved(hosts.where("bad_host").select(F.col("host").alias("of_host")), "bad-hosts")
+    leeways = saved(hosts.select(F.col("host").alias("of_host"), "leeway"), "host-leeways")
     good = rated.where(~F.col("rating.base"))
-    if bad.limit(broadcast_hosts + 1).count() <= broadcast_hosts:
-        bad = F.broadcast(bad)
-    on_bad_host = F.col("rating.host").eqNullSafe(F.col("of_host")) & F.col("rating.strict")
-    return good.join(bad, on_bad_host, "left_anti").select("row.*")
+    if leeways.limit(broadcast_hosts + 1).count() <= broadcast_hosts:
+        leeways = F.broadcast(leeways)
+    goes = F.col("rating.host").eqNullSafe(F.col("of_host")) & too_far(F.col("rating.excess"), F.col("leeway"))
+    return good.join(leeways, goes, "left_anti").select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
