@@ -189,9 +189,13 @@ def learn_examples(documents: DataFrame, labels: DataFrame, per_label: int = 400
     """Examples from ``labels`` (doc_id, label 0 or 1) and the texts of ``documents``.
 
     At most ``per_label`` documents of either label are examples, chosen by a hash of
-    doc_id; exact copies count once. Rows with a null id, label or text are left out.
+    doc_id; exact copies count once. Votes are weighted by how many labelled documents of
+    its label an example stands for, so scores do not depend on ``per_label``'s share of
+    them. Rows with a null id, label or text are left out.
     """
     wanted = labels.where("doc_id is not null and label in (0, 1)").dropDuplicates(["doc_id"])
+    sizes = {r.label: r["count"] for r in wanted.groupBy("label").count().collect()}
+    weights = tuple(max(sizes.get(y, 0) / per_label, 1.0) for y in (0, 1))
     order = F.xxhash64("doc_id")
     chosen = wanted.where("label = 0").orderBy(order).limit(per_label).unionByName(
         wanted.where("label = 1").orderBy(order).limit(per_label)
@@ -205,7 +209,7 @@ def learn_examples(documents: DataFrame, labels: DataFrame, per_label: int = 400
         (doc, label, np.searchsorted(terms, h), np.frombuffer(c, np.int32))
         for doc, label, h, c in zip(*(found[x].to_pylist() for x in ("doc_id", "label")), hashes, found["counts"].to_pylist(), strict=True)
     ]
-    return NearestExamples(terms, np.log((1 + n) / (1 + held)) + 1, examples, (1.0, 1.0), k)
+    return NearestExamples(terms, np.log((1 + n) / (1 + held)) + 1, examples, weights, k)
 
 
 def score_toxicity(documents: DataFrame, examples: NearestExamples) -> DataFrame:
