@@ -174,3 +174,14 @@ def add_columns(
 
     ddl = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema]
     return kept.mapInArrow(run, ", ".join([*ddl, *(f"{k} {v}" for k, v in added.items())]))
+
+
+def word_counts(texts: list[bytes]) -> np.ndarray:
+    """How many words between ASCII white space each text has."""
+    if not texts:
+        return np.zeros(0, np.int64)
+    blank = BLANK[np.frombuffer(b"\n".join([*texts, b""]), np.uint8)]
+    starts = ~blank
+    starts[1:] &= blank[:-1]
+    firsts = np.cumsum([0, *(len(x) + 1 for x in texts[:-1])])
+    return np.add.reduceat(starts, firsts, dtype=np.int64)
