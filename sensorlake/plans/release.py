@@ -13,8 +13,7 @@ from sensorlake.plans.zones import accelerometer_landing_to_trusted, customer_tr
 from sensorlake.schemas import ACCELEROMETER_COLUMNS, CONSENT, CUSTOMER_COLUMNS, PERSONAL_COLUMNS, ddl, names
 from sensorlake.sources import tables
 from sensorlake.sources.catalog import (
-    BATCH_COLUMN, DEFAULT_DATABASE, delete_rows, exists, publish, readings_path, register_readings, register_table,
-    zone_path,
+    BATCH_COLUMN, DEFAULT_DATABASE, PART_COLUMN, delete_rows, exists, publish, register_rows, register_table, zone_path,
 )
 from sensorlake.workspace import fresh_dir, saved
 
@@ -147,17 +146,17 @@ def purge_withdrawn_readings(
     its copy by date. A lake without the table gets it built first.
     """
     root = root or fresh_dir(spark, "lake")
-    path = readings_path(root, "accelerometer_trusted")
+    path = zone_path(root, "trusted", "accelerometer_trusted")
     if not exists(spark, path):
         accelerometer_landing_to_trusted(spark, folder, root, database)
     customers = tables.customer_landing(spark, folder)
-    readings = register_readings(spark, root, "accelerometer_trusted", ACCELEROMETER_COLUMNS, database)
-    delete_rows(readings, purge_withdrawn(readings, customers), path, BATCH_COLUMN)
+    readings = register_rows(spark, root, "accelerometer_trusted", database)
+    delete_rows(readings, purge_withdrawn(readings, customers), path, [BATCH_COLUMN, PART_COLUMN])
     by_date = zone_path(root, "trusted", DATED_TABLE)
     if exists(spark, by_date):
         dated = spark.read.schema(ddl(DATED_COLUMNS)).parquet(by_date)
-        delete_rows(dated, purge_withdrawn(dated, customers), by_date, "reading_date")
+        delete_rows(dated, purge_withdrawn(dated, customers), by_date, ["reading_date"])
         register_table(spark, database, DATED_TABLE, by_date, dated.schema, ["reading_date"])
-    return register_readings(spark, root, "accelerometer_trusted", ACCELEROMETER_COLUMNS, database).select(
+    return register_rows(spark, root, "accelerometer_trusted", database).select(
         *names(ACCELEROMETER_COLUMNS)
     )

@@ -14,34 +14,19 @@ each customer row is repeated once per matching reading.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import consents
 from sensorlake.operators.audit import assert_no_nulls, row_counts
 from sensorlake.operators import joins
 from sensorlake.operators.joins import align_on_time, join_semi, owner_pairs
-from sensorlake.schemas import ACCELEROMETER_COLUMNS, CONSENT, CUSTOMER_COLUMNS, STEP_TRAINER_COLUMNS, names
+from sensorlake.plans.erasure import without_erased
+from sensorlake.schemas import ACCELEROMETER_COLUMNS, BUILT_COLUMNS, CONSENT, CUSTOMER_COLUMNS, STEP_TRAINER_COLUMNS, ZONE_OF, names
 from sensorlake.sources import tables
-from sensorlake.sources.catalog import DEFAULT_DATABASE, publish, publish_readings
+from sensorlake.sources.catalog import BATCH_COLUMN, BUILT_BATCH, DEFAULT_DATABASE, publish_rows, saved_rows
 from sensorlake.workspace import fresh_dir
 
-ZONE_OF = {
-    "customer_landing": "landing",
-    "accelerometer_landing": "landing",
-    "step_trainer_landing": "landing",
-    "customer_trusted": "trusted",
-    "accelerometer_trusted": "trusted",
-    "step_trainer_trusted": "trusted",
-    "customer_curated": "curated",
-    "machine_learning_curated": "curated",
-}
-
-BUILT_TABLES = [
-    "customer_trusted",
-    "accelerometer_trusted",
-    "customer_curated",
-    "step_trainer_trusted",
-    "machine_learning_curated",
-]
+BUILT_TABLES = list(BUILT_COLUMNS)
 
 
 # Table transformations -----------------------------------------------------
@@ -119,10 +104,9 @@ def customer_landing_to_trusted(
     spark: SparkSession, folder: str, root: str | None = None, database: str = DEFAULT_DATABASE
 ) -> DataFrame:
     """Publish customer_trusted and check that no saved row lacks a consent date."""
-    saved = publish(
-        customer_trusted(tables.customer_landing(spark, folder)),
-        _root(spark, root), "trusted", "customer_trusted", database,
-    )
+    root, customers = _root(spark, root), tables.customer_landing(spark, folder)
+    trusted = without_erased(customer_trusted(customers), customers, root)
+    saved = publish_rows(trusted, root, "customer_trusted", database)
     assert_no_nulls(saved, CONSENT, "customer_trusted")
     return saved
 
@@ -132,9 +116,7 @@ def accelerometer_landing_to_trusted(
 ) -> DataFrame:
     """Publish accelerometer_trusted: readings of consenting customers."""
     t = zone_tables(spark, folder)
-    return publish_readings(
-        t["accelerometer_trusted"], _root(spark, root), "accelerometer_trusted", ACCELEROMETER_COLUMNS, database
-    )
+    return publish_rows(t["accelerometer_trusted"], _root(spark, root), "accelerometer_trusted", database)
 
 
 def customer_trusted_to_curated(
@@ -142,7 +124,7 @@ def customer_trusted_to_curated(
 ) -> DataFrame:
     """Publish customer_curated: consenting customers with phone readings."""
     t = zone_tables(spark, folder)
-    return publish(t["customer_curated"], _root(spark, root), "curated", "customer_curated", database)
+    return publish_rows(t["customer_curated"], _root(spark, root), "customer_curated", database)
 
 
 def step_trainer_landing_to_trusted(
@@ -150,9 +132,7 @@ def step_trainer_landing_to_trusted(
 ) -> DataFrame:
     """Publish step_trainer_trusted: readings of curated customers' devices."""
     t = zone_tables(spark, folder)
-    return publish_readings(
-        t["step_trainer_trusted"], _root(spark, root), "step_trainer_trusted", STEP_TRAINER_COLUMNS, database
-    )
+    return publish_rows(t["step_trainer_trusted"], _root(spark, root), "step_trainer_trusted", database)
 
 
 def machine_learning_curated_job(
@@ -160,9 +140,7 @@ def machine_learning_curated_job(
 ) -> DataFrame:
     """Publish machine_learning_curated: readings paired on equal time."""
     t = zone_tables(spark, folder)
-    return publish(
-        t["machine_learning_curated"], _root(spark, root), "curated", "machine_learning_curated", database
-    )
+    return publish_rows(t["machine_learning_curated"], _root(spark, root), "machine_learning_curated", database)
 
 
 def build_lake_tables(
@@ -171,27 +149,28 @@ def build_lake_tables(
     root: str,
     database: str = DEFAULT_DATABASE,
 ) -> dict[str, DataFrame]:
-    """Run the five jobs in order, each reading by table name what the previous ones saved."""
+    """Run the five jobs in order, each reading by table name what the previous ones saved.
+
+    People whom an erasure removed from the lake at ``root`` stay out until they consent again.
+    """
 
     def named(table: str) -> DataFrame:
         return spark.table(f"{database}.{table}")
 
-    publish(customer_trusted(landing["customer_landing"]), root, "trusted", "customer_trusted", database)
+    customers, phone = landing["customer_landing"], landing["accelerometer_landing"]
+    publish_rows(without_erased(customer_trusted(customers), customers, root), root, "customer_trusted", database)
     trusted = named("customer_trusted")
     assert_no_nulls(trusted, CONSENT, "customer_trusted")
-    publish_readings(
-        accelerometer_trusted(landing["accelerometer_landing"], trusted), root, "accelerometer_trusted",
-        ACCELEROMETER_COLUMNS, database,
-    )
-    publish(customer_curated(trusted, landing["accelerometer_landing"]), root, "curated", "customer_curated", database)
-    publish_readings(
-        step_trainer_trusted(landing["step_trainer_landing"], named("customer_curated")), root, "step_trainer_trusted",
-        STEP_TRAINER_COLUMNS, database,
-    )
-    publish(
-        machine_learning_curated(named("step_trainer_trusted"), named("accelerometer_trusted")), root, "curated",
-        "machine_learning_curated", database,
+    publish_rows(accelerometer_trusted(phone, trusted), root, "accelerometer_trusted", database)
+    publish_rows(customer_curated(trusted, phone), root, "customer_curated", database)
+    publish_rows(step_trainer_trusted(landing["step_trainer_landing"], named("customer_curated")), root, "step_trainer_trusted", database)
+    # Readings that incremental runs appended are paired once a refresh takes in their files.
+    step, phone = (
+        saved_rows(spark, root, t).where(F.col(BATCH_COLUMN) <= BUILT_BATCH).select(*names(BUILT_COLUMNS[t]))
+        for t in ("step_trainer_trusted", "accelerometer_trusted")
     )
+    pairs = machine_learning_curated(step, phone)
+    publish_rows(pairs, root, "machine_learning_curated", database)
     return {table: named(table) for table in BUILT_TABLES}
 
 

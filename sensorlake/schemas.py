@@ -60,12 +60,12 @@ PERSONAL_COLUMNS = ["customername", "email", "phone", "birthday"]
 # The research consent column; null or 0 mean no consent.
 CONSENT = "sharewithresearchasofdate"
 
-# The five customer date columns that stay in release copies.
+# The customer dates that identify nobody by themselves.
 CUSTOMER_DATE_COLUMNS = [
-    "sharewithpublicasofdate",
     "registrationdate",
-    "sharewithresearchasofdate",
     "lastupdatedate",
+    "sharewithresearchasofdate",
+    "sharewithpublicasofdate",
     "sharewithfriendsasofdate",
 ]
 
@@ -88,6 +88,24 @@ LANDING_TABLES = {
     "step_trainer_landing": STEP_TRAINER_COLUMNS,
 }
 
+# The tables that the zone jobs build, in that order.
+BUILT_COLUMNS = {
+    "customer_trusted": CUSTOMER_COLUMNS,
+    "accelerometer_trusted": ACCELEROMETER_COLUMNS,
+    "customer_curated": CUSTOMER_COLUMNS,
+    "step_trainer_trusted": STEP_TRAINER_COLUMNS,
+    "machine_learning_curated": TRAINING_COLUMNS,
+}
+
+ZONE_OF = {
+    **{table: "landing" for table in LANDING_TABLES},
+    "customer_trusted": "trusted",
+    "accelerometer_trusted": "trusted",
+    "step_trainer_trusted": "trusted",
+    "customer_curated": "curated",
+    "machine_learning_curated": "curated",
+}
+
 
 def ddl(columns: list[tuple[str, str]]) -> str:
     """A DDL schema string such as ``user string, timestamp bigint``."""

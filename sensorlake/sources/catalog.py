@@ -2,24 +2,29 @@
 
 Zone tables live at ``<root>/<zone>/<table>`` as Parquet and are registered as
 external tables of a catalog database, so jobs can read each other by name.
-The trusted readings tables are kept in batches: one that full builds replace, and
-one for each run of an incremental job.
+The five built tables are kept in batches: one that full builds replace, and one for
+each run of a refresh or an incremental job. Each batch is dealt into parts by person,
+device or day.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorlake.schemas import ddl, names
+from sensorlake.functions.columns import MS_PER_DAY
+from sensorlake.schemas import BUILT_COLUMNS, ZONE_OF, ddl, names
 from sensorlake.workspace import saved
 
 DEFAULT_DATABASE = "sensor_lake"
 BATCH_COLUMN = "batch_id"
-BUILT_BATCH = -1  # the batch of the rows that a full build saved
+BUILT_BATCH = -1  # the batch of the rows that a full build saved; those of refreshes have lower numbers
+PART_COLUMN = "part"
+PARTS = 16
+FILES_TAKEN = "files_taken"  # the landed files that refreshes took in
 
 
 def zone_path(root: str, zone: str, table: str) -> str:
@@ -100,9 +105,9 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 
 
-def numbered_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def numbered_batches(spark: SparkSession, folder: str, schema: str, more: str = "") -> DataFrame:
     """All rows written by :func:`write_batch` into ``folder`` (none if it does not exist), and their ``batch_id``."""
-    columns = f"{schema}, {BATCH_COLUMN} bigint"
+    columns = f"{schema}, {BATCH_COLUMN} bigint{more}"
     if not exists(spark, folder):
         return spark.createDataFrame([], columns)
     return spark.read.schema(columns).parquet(folder)
@@ -113,60 +118,106 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return numbered_batches(spark, folder, schema).drop(BATCH_COLUMN)
 
 
-def readings_path(root: str, table: str) -> str:
-    return zone_path(root, "trusted", table)
+def table_files(spark: SparkSession, path: str) -> set[str]:
+    """The Parquet files below the folder ``path``."""
+    if not exists(spark, path):
+        return set()
+    return set(spark.read.schema("any int").option("recursiveFileLookup", True).parquet(path).inputFiles())
 
 
-def saved_readings(spark: SparkSession, root: str, table: str, columns: Sequence[tuple[str, str]]) -> DataFrame:
-    """A trusted readings table: ``line_id`` (null for built rows), its columns and the batch of each row."""
-    return numbered_batches(spark, readings_path(root, table), "line_id bigint, " + ddl(columns))
+def write_rows(df: DataFrame, path: str, batch_id: int, key: Column, parts: int = PARTS) -> None:
+    """Write one batch of a zone table, replacing a retry; a new built batch also replaces all that refreshes added.
 
+    Rows lie in parts by ``key``, so that deleting some of them rewrites little. New files
+    are swapped in when all are written, so a failed write leaves the old rows as they were.
+    """
+    spark, folder = df.sparkSession, f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+    replaced = f"/{BATCH_COLUMN}={'-' if batch_id == BUILT_BATCH else f'{batch_id}/'}"
+    old = {f for f in table_files(spark, path) if replaced in f}
+    part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+    df.withColumn(PART_COLUMN, part).hint("rebalance", PART_COLUMN).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy(PART_COLUMN).parquet(folder)
+    files = table_files(spark, path)
+    emptied = {f.rsplit("/", 1)[0] for f in old & files}
+    if not files:
+        emptied.add(f"{folder}/{PART_COLUMN}=0")
+    nothing = spark.createDataFrame([], df.schema)
+    for left in emptied:
+        nothing.write.mode("overwrite").parquet(left)
+
+
+def saved_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A built zone table: its columns, ``line_id`` (null for built rows), and the batch and part of each row."""
+    path, columns = zone_path(root, ZONE_OF[table], table), f"line_id bigint, {ddl(BUILT_COLUMNS[table])}"
+    return numbered_batches(spark, path, columns, f", {PART_COLUMN} int")
+
+
+def register_rows(spark: SparkSession, root: str, table: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Register a built zone table over all its batches and return :func:`saved_rows`.
+
+    By name it has its own columns only.
+    """
+    register_table(spark, database, table, zone_path(root, ZONE_OF[table], table), StructType.fromDDL(ddl(BUILT_COLUMNS[table])))
+    return saved_rows(spark, root, table)
 
-def register_readings(
-    spark: SparkSession, root: str, table: str, columns: Sequence[tuple[str, str]], database: str = DEFAULT_DATABASE
-) -> DataFrame:
-    """Register a trusted readings table over all its batches and return :func:`saved_readings`.
 
-    By name it has ``columns`` only.
-    """
-    out = saved_readings(spark, root, table, columns)
-    register_table(spark, database, table, readings_path(root, table), out.select(*names(columns)).schema)
-    return out
+def part_key(table: str) -> Column:
+    """What the rows of a built zone table are dealt into parts by: people, devices, or days for the training table."""
+    if table == "machine_learning_curated":
+        return F.floor(F.col("sensorreadingtime") / MS_PER_DAY)
+    return F.col({"accelerometer_trusted": "user", "step_trainer_trusted": "serialnumber"}.get(table, "email"))
 
 
-def publish_readings(
-    df: DataFrame, root: str, table: str, columns: Sequence[tuple[str, str]], database: str = DEFAULT_DATABASE
-) -> DataFrame:
-    """Save the built rows of a trusted readings table; return the whole table.
+def publish_rows(df: DataFrame, root: str, table: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Save the built rows of a zone table, register it and return the whole table as read back.
 
-    A build replaces only what an earlier build saved. Rows that incremental runs
-    appended from landed files lie in batches of their own and stay.
+    A build replaces only what earlier builds and refreshes saved. Rows that incremental
+    runs appended from landed files lie in batches of their own and stay.
     """
-    built = df.select(F.lit(None).cast("bigint").alias("line_id"), *names(columns))
-    write_batch(built, readings_path(root, table), BUILT_BATCH)
-    return register_readings(df.sparkSession, root, table, columns, database).select(*names(columns))
+    columns = names(BUILT_COLUMNS[table])
+    write_rows(df.select(*columns), zone_path(root, ZONE_OF[table], table), BUILT_BATCH, part_key(table))
+    return register_rows(df.sparkSession, root, table, database).select(*columns)
+
 
+def matching(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """``rows`` with (or, by ``left_anti``, without) a match among ``keys`` in the columns ``on``; null matches null."""
+    keys = keys.select(*[F.col(c).alias(f"_{c}") for c in on]).distinct()
+    same = F.lit(True)
+    for c in on:
+        same &= F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return rows.join(keys, same, how)
 
-def delete_rows(table: DataFrame, kept: DataFrame, path: str, partition: str) -> None:
-    """Delete from the partitioned Parquet table at ``path`` the rows of ``table`` that are not in ``kept``.
 
-    ``kept`` is a part of ``table``. Only partitions that lose rows are rewritten.
-    Their remaining rows are first saved in scratch space, so that a lost executor
-    never costs any. No other job may write those partitions meanwhile.
+def delete_keys(table: DataFrame, keys: DataFrame, on: Sequence[str], path: str, partition: Sequence[str]) -> None:
+    """Delete the rows of ``table`` that match ``keys`` from the partitioned Parquet table at ``path``."""
+    touched = saved(matching(table, keys, on).select(*partition).distinct(), "touched-partitions")
+    if not touched.isEmpty():
+        _rewrite(matching(matching(table, touched, partition), keys, on, "left_anti"), touched, path, partition)
+
+
+def delete_rows(table: DataFrame, kept: DataFrame, path: str, partition: Sequence[str]) -> None:
+    """Delete from the partitioned Parquet table at ``path`` the rows of ``table`` that are not in ``kept``, a part of it."""
+    before = table.groupBy(*partition).agg(F.count(F.lit(1)).alias("n"))
+    after = kept.groupBy(*partition).agg((-F.count(F.lit(1))).alias("n"))
+    changed = before.unionByName(after).groupBy(*partition).agg(F.sum("n").alias("n")).where("n > 0").drop("n")
+    touched = saved(changed, "touched-partitions")
+    if not touched.isEmpty():
+        _rewrite(matching(kept, touched, partition), touched, path, partition)
+
+
+def _rewrite(rest: DataFrame, touched: DataFrame, path: str, partition: Sequence[str]) -> None:
+    """Leave only ``rest`` in the ``touched`` partitions.
+
+    The rows are first saved in scratch space, so that a lost executor never costs any. No
+    other job may write those partitions meanwhile.
     """
-    before = table.groupBy(partition).agg(F.count(F.lit(1)).alias("n"))
-    after = kept.groupBy(F.col(partition).alias("_p")).agg(F.count(F.lit(1)).alias("m"))
-    changed = saved(
-        before.join(after, F.col(partition).eqNullSafe(F.col("_p")), "left")
-        .where(F.col("n") > F.coalesce("m", F.lit(0))).select(F.col(partition).alias("_p"), F.col("m").isNull().alias("emptied")),
-        "changed-partitions",
-    )
-    rest = saved(kept.join(changed, F.col(partition).eqNullSafe(F.col("_p")), "left_semi"), "kept-rows")
-    rest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
-    nothing = rest.drop(partition).limit(0)
-    for row in changed.where("emptied").collect():  # a dynamic overwrite leaves partitions without new rows alone
-        value = "__HIVE_DEFAULT_PARTITION__" if row["_p"] is None else row["_p"]
-        nothing.write.mode("overwrite").parquet(f"{path}/{partition}={value}")
+    rest = saved(rest, "kept-rows")
+    rest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition).parquet(path)
+    nothing = rest.drop(*partition).limit(0)
+    for row in matching(touched, rest, partition, "left_anti").collect():  # an overwrite leaves partitions without new rows alone
+        values = ["__HIVE_DEFAULT_PARTITION__" if v is None else v for v in row]
+        nothing.write.mode("overwrite").parquet("/".join([path, *(f"{c}={v}" for c, v in zip(partition, values, strict=True))]))
 
 
 def create_external_table(

@@ -14,11 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators.joins import join_semi
+from sensorlake.operators.joins import join_anti, join_semi
+from sensorlake.plans.erasure import without_erased
 from sensorlake.plans.zones import customer_curated, customer_trusted
 from sensorlake.schemas import SOURCE_COLUMNS
 from sensorlake.sources.catalog import (
-    BATCH_COLUMN, BUILT_BATCH, DEFAULT_DATABASE, read_batches, readings_path, register_readings, write_batch,
+    BATCH_COLUMN, BUILT_BATCH, DEFAULT_DATABASE, FILES_TAKEN, part_key, read_batches, register_rows, write_batch,
+    write_rows, zone_path,
 )
 from sensorlake.sources.landed_json import STATUS_BLANK, STATUS_GOOD, parse_landed_lines
 from sensorlake.streaming.feeds import each_batch_once, landed_line_stream, run_available
@@ -42,33 +44,34 @@ def _gate_stream(
     database: str,
 ) -> DataFrame:
     columns, table = SOURCE_COLUMNS[source], f"{source}_trusted"
-    out = readings_path(root, table)
+    out, taken = zone_path(root, "trusted", table), zone_path(root, "landing", FILES_TAKEN)
     keys = saved(keys, "gate-keys")
     lines = landed_line_stream(spark, feed, max_files_per_trigger).where(F.col("source") == source)
     parsed = parse_landed_lines(lines, columns, keep=LINE_KEEP)
     names = [n for n, _ in columns]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = join_anti(batch, read_batches(spark, taken, "path string"), ["path"], ["path"])  # a refresh has those
         good = batch.where(F.col("status") == STATUS_GOOD).select("line_id", *names)
-        write_batch(join_semi(good, keys, [line_key], [key]), out, batch_id)
+        write_rows(join_semi(good, keys, [line_key], [key]), out, batch_id, part_key(table))
         rejected = batch.where(~F.col("status").isin(STATUS_GOOD, STATUS_BLANK)).select(
             "line_id", "source", "path", "line_number", F.col("status").alias("reason")
         )
         write_batch(rejected, bad, batch_id)
 
     run_available(parsed, each_batch_once(handle), checkpoint)
-    rows = register_readings(spark, root, table, columns, database)
-    return rows.where(F.col(BATCH_COLUMN) > BUILT_BATCH).drop(BATCH_COLUMN)
+    rows = register_rows(spark, root, table, database)
+    return rows.where(F.col(BATCH_COLUMN) > BUILT_BATCH).select("line_id", *names)
 
 
-def trusted_emails(customers: DataFrame) -> DataFrame:
-    """The emails whose phone readings pass: those of consenting customer records."""
-    return customer_trusted(customers).select("email").where(F.col("email").isNotNull()).dropDuplicates()
+def trusted_emails(customers: DataFrame, root: str) -> DataFrame:
+    """The emails whose phone readings pass: those of consenting customer records not erased from the lake at ``root``."""
+    return without_erased(customer_trusted(customers), customers, root).select("email").where(F.col("email").isNotNull()).dropDuplicates()
 
 
-def curated_serials(customers: DataFrame, accel_landing: DataFrame) -> DataFrame:
+def curated_serials(customers: DataFrame, accel_landing: DataFrame, root: str) -> DataFrame:
     """The serials whose device readings pass: those of consenting customers with phone readings."""
-    curated = customer_curated(customer_trusted(customers), accel_landing)
+    curated = customer_curated(without_erased(customer_trusted(customers), customers, root), accel_landing)
     return curated.select("serialnumber").where(F.col("serialnumber").isNotNull()).dropDuplicates()
 
 
@@ -84,7 +87,7 @@ def gate_accelerometer_files(
 ) -> DataFrame:
     """Append readings of consenting customers from new files to ``accelerometer_trusted``; return all appended rows."""
     return _gate_stream(
-        spark, feed, "accelerometer", trusted_emails(customers), "user", "email", root, bad, checkpoint,
+        spark, feed, "accelerometer", trusted_emails(customers, root), "user", "email", root, bad, checkpoint,
         max_files_per_trigger, database,
     )
 
@@ -102,7 +105,7 @@ def gate_step_trainer_files(
 ) -> DataFrame:
     """Append readings of curated customers' devices from new files to ``step_trainer_trusted``; return all appended rows."""
     return _gate_stream(
-        spark, feed, "step_trainer", curated_serials(customers, accel_landing), "serialnumber", "serialnumber", root,
+        spark, feed, "step_trainer", curated_serials(customers, accel_landing, root), "serialnumber", "serialnumber", root,
         bad, checkpoint, max_files_per_trigger, database,
     )
 

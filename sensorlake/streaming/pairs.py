@@ -54,8 +54,8 @@ def training_pairs(
     Bad lines are set aside under ``<root>/quarantine``.
     """
     gates = {
-        "step_trainer": ("serialnumber", saved(curated_serials(customers, accel_landing), "gate-serials"), "serialnumber"),
-        "accelerometer": ("user", saved(trusted_emails(customers), "gate-emails"), "email"),
+        "step_trainer": ("serialnumber", saved(curated_serials(customers, accel_landing, root), "gate-serials"), "serialnumber"),
+        "accelerometer": ("user", saved(trusted_emails(customers, root), "gate-emails"), "email"),
     }
     out = zone_path(root, "curated", TABLE)
     lines = landed_line_stream(spark, feed, max_files_per_trigger).where(F.col("source").isin(*gates))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.columns import consents
 from sensorlake.operators.dedup import latest_customer_versions
 from sensorlake.schemas import CONSENT, CUSTOMER_COLUMNS, names
-from sensorlake.sources.catalog import BATCH_COLUMN, DEFAULT_DATABASE, publish, write_batch
+from sensorlake.sources.catalog import BATCH_COLUMN, DEFAULT_DATABASE, publish_rows, write_batch
 from sensorlake.sources.landed_json import STATUS_BLANK, STATUS_GOOD, parse_landed_lines
 from sensorlake.streaming.feeds import each_batch_once, landed_line_stream, run_available
 
@@ -75,7 +75,7 @@ def upsert_customers(
 
     run_available(parsed, each_batch_once(handle), checkpoint)
     compact(spark, state)
-    return publish(trusted_customers(spark, state), root, "trusted", "customer_trusted", database)
+    return publish_rows(trusted_customers(spark, state), root, "customer_trusted", database)
 
 
 def current_versions(spark: SparkSession, state: str) -> DataFrame:

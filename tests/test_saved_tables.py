@@ -122,7 +122,7 @@ def test_erased_people_leave_no_row_in_any_file(spark, lake, tmp_path):
     incremental.gate_accelerometer_files(
         spark, feed, start["customer_landing"], root, f"{tmp_path}/bad", f"{tmp_path}/ckpt", 1, "erase_db"
     )
-    changed = {r[0]: (r[1], r[2]) for r in upkeep.erase_withdrawn_customers(spark, start, root, "erase_db").collect()}
+    changed = {r[0]: (r[1], r[2]) for r in upkeep.erase_withdrawn_customers(spark, root, "erase_db").collect()}
     assert changed == {
         "customer_trusted": (5, 4), "accelerometer_trusted": (8, 6), "customer_curated": (4, 3),
         "step_trainer_trusted": (5, 4), "machine_learning_curated": (6, 5),
@@ -130,7 +130,7 @@ def test_erased_people_leave_no_row_in_any_file(spark, lake, tmp_path):
     for zone in ("trusted", "curated"):
         files = spark.read.option("recursiveFileLookup", True).schema("user string, email string, serialnumber string")
         assert files.parquet(f"{root}/{zone}").where("'g@example.com' in (user, email) or serialnumber = 'S7'").isEmpty()
-    again = upkeep.erase_withdrawn_customers(spark, start, root, "erase_db")
+    again = upkeep.erase_withdrawn_customers(spark, root, "erase_db")
     assert again.where("n_before <> n_after").isEmpty()
 
 
