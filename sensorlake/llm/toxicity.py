@@ -1,9 +1,9 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-A bounded number of labelled documents serve as examples, with all their words; a
-word weighs more the fewer of all documents have it and the more it goes with a label. Each document is compared with every
-example. The votes of the nearest, weighted by cosine and by how many labelled documents
-an example stands for, are calibrated on the examples themselves.
+A bounded number of labelled texts serve as examples, with all their words; a word weighs
+more the fewer of all documents have it and the more it goes with a label. Each document
+is compared with every example. The votes of the nearest, weighted by cosine and by how
+many labelled documents an example stands for, are calibrated on the examples themselves.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.llm.rows import WORD_BYTES, add_columns, bytes_of, hashed_words, ranges, slices
 from sensorlake.sources.tables import read_table
+from sensorlake.workspace import saved
 
 SCORES = {"score": "double", "predicted": "int", "neighbours": "array<struct<doc_id: long, label: int, cosine: double>>"}
 
@@ -28,22 +29,23 @@ class NearestExamples:
     """Labelled examples as unit TF-IDF vectors over all their terms, and their calibrated votes.
 
     ``terms`` are sorted word hashes with their ``idf``; an example is its doc_id, label,
-    places in ``terms`` and counts. ``weights`` has the number of labelled documents that an
-    example of either label stands for.
+    places in ``terms``, counts, and the number of labelled documents with its text.
+    ``weights`` has the number of labelled documents that each of those stands for, by label.
     """
 
     def __init__(self, terms: np.ndarray, idf: np.ndarray, examples: list[tuple], weights: tuple[float, float], k: int):
         self.terms, self.k, self.n = terms, k, len(examples)
         self.doc_ids = np.array([e[0] for e in examples], np.int64)
         self.labels = np.array([e[1] for e in examples], np.int64)
-        self.stands_for = np.array(weights, np.float64)[self.labels]
+        copies = np.array([e[4] for e in examples], np.int64)
+        self.stands_for = np.array(weights, np.float64)[self.labels] * copies
         self.stands_for *= self.n / max(self.stands_for.sum(), 1e-12)
         flat = lambda parts, kind: np.concatenate([*parts, []]).astype(kind)
         places = flat([e[2] for e in examples], np.int64)
         rows = np.repeat(np.arange(self.n), [len(e[2]) for e in examples])
-        held = [np.bincount(places[self.labels[rows] == y], minlength=len(terms)) for y in (0, 1)]
-        found = held[0] + held[1]
-        self.weight = idf * label_evidence(held, np.bincount(self.labels, minlength=2))
+        found, texts = (np.bincount(places, n, len(terms)).astype(np.int64) for n in (None, copies[rows]))
+        held = [np.bincount(places, copies[rows] * (self.labels[rows] == y), len(terms)) for y in (0, 1)]
+        self.weight = idf * label_evidence(held, np.bincount(self.labels, copies, 2))
         impacts = flat([self.unit(e[2], e[3]) for e in examples], np.float32)
         # Terms of many examples are rows of a full matrix, the others inverted lists.
         common = found > max(self.n // COMMON, 1)
@@ -59,9 +61,9 @@ class NearestExamples:
         votes = []
         for at in range(0, self.n, TEXTS):
             part = examples[at : at + TEXTS]
-            # Words that no other example has are unknown, as they would be in a new text.
-            known = [(e[2][found[e[2]] > 1], e[3][found[e[2]] > 1]) for e in part]
-            votes += [self.vote(*x) for x in self.nearest(known, range(at, at + len(part)))]
+            # Words that no other text has are unknown, as they would be in a new text; a text with copies has those.
+            known = [(e[2][texts[e[2]] > 1], e[3][texts[e[2]] > 1]) for e in part]
+            votes += [self.vote(*x) for x in self.nearest(known, np.where(copies[at : at + TEXTS] > 1, -1, np.arange(at, at + len(part))))]
         self.slope, self.shift = calibration(np.array(votes), self.labels, self.stands_for)
 
     def unit(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -69,7 +71,7 @@ class NearestExamples:
         return weights / max(np.sqrt((weights**2).sum()), 1e-12)
 
     def nearest(self, texts: list[tuple], but: Iterable[int] = ()) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each text's terms and counts the ``k`` examples with the highest cosines over 0, without those of ``but``."""
+        """For each text's terms and counts the ``k`` examples with the highest cosines over 0, without that of ``but`` (-1: all)."""
         vectors = [(terms, self.unit(terms, counts).astype(np.float32)) for terms, counts in texts]
         asked = np.zeros((len(texts), len(self.matrix)), np.float32)
         for i, (terms, weights) in enumerate(vectors):
@@ -80,7 +82,7 @@ class NearestExamples:
             lengths = self.first[terms + 1] - self.first[terms]
             at = ranges(self.first[terms], lengths)
             cosines = cosines + np.bincount(self.rows[at], np.repeat(weights, lengths) * self.impacts[at], self.n)
-            if own:
+            if own and own[i] >= 0:
                 cosines[own[i]] = 0
             least = np.partition(cosines, -self.k)[-self.k] if self.n > self.k else 0
             rows = np.flatnonzero((cosines >= least) & (cosines > 0))
@@ -147,19 +149,19 @@ def calibration(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray, pena
 
 
 def example_terms(examples: DataFrame) -> DataFrame:
-    """``(doc_id, label, terms, counts)``: the hashes of each example's plain words and how often they occur."""
+    """``(doc_id, label, copies, terms, counts)``: the hashes of each example's plain words and how often they occur."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             counted = list(term_counts(bytes_of(batch)))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].cast(pa.int64()), batch["label"].cast(pa.int32()),
+                [batch["doc_id"].cast(pa.int64()), batch["label"].cast(pa.int32()), batch["copies"].cast(pa.int64()),
                  pa.array([h.tobytes() for h, _ in counted], pa.binary()),
                  pa.array([n.astype(np.int32).tobytes() for _, n in counted], pa.binary())],
-                names=["doc_id", "label", "terms", "counts"],
+                names=["doc_id", "label", "copies", "terms", "counts"],
             )
 
-    return examples.select("doc_id", "label", "text").mapInArrow(count, "doc_id long, label int, terms binary, counts binary")
+    return examples.select("doc_id", "label", "copies", "text").mapInArrow(count, "doc_id long, label int, copies long, terms binary, counts binary")
 
 
 def document_frequencies(documents: DataFrame, terms: np.ndarray) -> tuple[int, np.ndarray]:
@@ -185,29 +187,48 @@ def document_frequencies(documents: DataFrame, terms: np.ndarray) -> tuple[int,
     return int(held[-1]), held[:-1]
 
 
-def learn_examples(documents: DataFrame, labels: DataFrame, per_label: int = 4000, k: int = 15) -> NearestExamples:
-    """Examples from ``labels`` (doc_id, label 0 or 1) and the texts of ``documents``.
+def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(doc_id, label, copies, size)`` for each distinct labelled text: its smallest doc_id, and how many rows have it.
 
-    At most ``per_label`` documents of either label are examples, chosen by a hash of
-    doc_id; exact copies count once. Votes are weighted by how many labelled documents of
-    its label an example stands for, so scores do not depend on ``per_label``'s share of
-    them. Rows with a null id, label or text are left out.
+    Where copies have different labels the more frequent one counts, and 1 if they are even.
     """
     wanted = labels.where("doc_id is not null and label in (0, 1)").dropDuplicates(["doc_id"])
-    sizes = {r.label: r["count"] for r in wanted.groupBy("label").count().collect()}
-    weights = tuple(max(sizes.get(y, 0) / per_label, 1.0) for y in (0, 1))
+    texts = documents.where("doc_id is not null and text is not null").select(
+        "doc_id", F.xxhash64("text").alias("hash"), F.xxhash64(F.lit(1), "text").alias("hash2"), F.octet_length("text").alias("size")
+    ).dropDuplicates(["doc_id"])
+    return texts.join(wanted, "doc_id").groupBy("hash", "hash2").agg(
+        F.min("doc_id").alias("doc_id"), (F.avg("label") >= 0.5).cast("int").alias("label"),
+        F.count(F.lit(1)).alias("copies"), F.max("size").alias("size"),
+    ).drop("hash", "hash2")
+
+
+def learn_examples(
+    documents: DataFrame, labels: DataFrame, per_label: int = 4000, k: int = 15, most_bytes: int = 64_000_000
+) -> NearestExamples:
+    """Examples from ``labels`` (doc_id, label 0 or 1) and the texts of ``documents``.
+
+    At most ``per_label`` distinct texts of either label, and ``most_bytes`` of text, are
+    examples, chosen by a hash of doc_id. Votes are weighted by how many labelled documents
+    an example stands for, its copies and texts not chosen included, so scores do not
+    depend on the sample's shares. Rows with a null id, label or text are left out.
+    """
+    texts = saved(labelled_texts(documents, labels), "labelled-texts")
     order = F.xxhash64("doc_id")
-    chosen = wanted.where("label = 0").orderBy(order).limit(per_label).unionByName(
-        wanted.where("label = 1").orderBy(order).limit(per_label)
-    )
-    texts = documents.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
-    found = example_terms(texts.dropDuplicates(["text"])).toArrow().sort_by("doc_id")
+    some = texts.where("label = 0").orderBy(order).limit(per_label).unionByName(texts.where("label = 1").orderBy(order).limit(per_label))
+    so_far = F.sum("size").over(Window.orderBy(order, "doc_id"))  # of 2 * per_label rows
+    chosen = saved(some.withColumn("so_far", so_far).where(F.col("so_far") <= most_bytes).drop("so_far", "size"), "examples")
+    totals, held = ({r.label: r.n for r in x.groupBy("label").agg(F.sum("copies").alias("n")).collect()} for x in (texts, chosen))
+    weights = tuple(totals.get(y, 0) / max(held.get(y, 0), 1) for y in (0, 1))
+    with_text = documents.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
+    found = example_terms(with_text.dropDuplicates(["doc_id"])).toArrow().sort_by("doc_id")
     hashes = [np.frombuffer(x, np.uint64) for x in found["terms"].to_pylist()]
     terms = np.unique(np.concatenate([*hashes, np.zeros(0, np.uint64)]))
     n, held = document_frequencies(documents, terms)
     examples = [
-        (doc, label, np.searchsorted(terms, h), np.frombuffer(c, np.int32))
-        for doc, label, h, c in zip(*(found[x].to_pylist() for x in ("doc_id", "label")), hashes, found["counts"].to_pylist(), strict=True)
+        (doc, label, np.searchsorted(terms, h), np.frombuffer(c, np.int32), copies)
+        for doc, label, copies, h, c in zip(
+            *(found[x].to_pylist() for x in ("doc_id", "label", "copies")), hashes, found["counts"].to_pylist(), strict=True
+        )
     ]
     return NearestExamples(terms, np.log((1 + n) / (1 + held)) + 1, examples, weights, k)
 
