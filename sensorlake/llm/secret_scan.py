@@ -13,6 +13,7 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_left, bisect_right
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +32,7 @@ ASSIGN = re.compile(
 ASSIGN_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("[0-9a-f]{24,}")
-SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+SIGNED = re.compile(r"(?:(?<![A-Za-z0-9_-])|(?<=\\[nrt]))eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 ENCODED = re.compile("[A-Za-z0-9+/_-]{40,}={0,2}")
 ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s\\]++)-----END \1-----")
 #: The first line of base64 that can be a DER sequence or an OpenSSH key, at the start of a word or line.
@@ -39,8 +40,9 @@ KEY_START = re.compile(r"(?:(?<![A-Za-z0-9+/_-])|(?<=\\[nr]))(?:M[A-I]|b3BlbnNz)
 LINE = re.compile(r"[A-Za-z0-9+/_-]+")
 LINE_END = re.compile(r"[ \t]*(?:\\+[nr]|[\n\r])(?:\\+[nrt]|\s)*")
 PADDING = re.compile("={0,2}")
+PLAIN = str.maketrans("-_", "+/")
 MAGIC = b"openssh-key-v1\0"
-SHORTEST = 20  # characters without white space that any kind but ``assign`` and wrapped keys needs
+SHORTEST = 20  # characters without white space that access keys, hex and unbroken encoded keys need
 
 SPANS = "array<struct<kind: int, start: int, end: int>>"
 
@@ -104,30 +106,63 @@ def key_size(data: bytes) -> int:
     return at
 
 
-def wrapped_key_end(text: str, start: int) -> int:
-    """The end of the base64 key that starts at ``start`` and may go on over lines; -1 if there is none.
+class EncodedBytes:
+    """The bytes that a run of base64 stands for, decoded only where they are read."""
 
-    Lines are read for as long as the key's own length asks for; its last character ends a line or word.
-    """
-    first = decoded(text[start : start + 8])
-    most = -(-key_size(first) * 4 // 3) if first[:1] == b"\x30" else len(text)
-    if most > len(text) - start and first[:1] == b"\x30":
-        return -1
-    lines, n, at = [], 0, start
-    while n < most and (line := LINE.match(text, at)):
-        lines.append((n, at, line[0]))
-        n += len(line[0])
-        gap = LINE_END.match(text, line.end())
-        at = gap.end() if gap else len(text)
-    joined = "".join(x[2] for x in lines)[:most]
-    data = decoded(joined[: len(joined) - (len(joined) % 4 == 1)])
-    size = key_size(data)
-    if not 0 < size <= len(data) or not is_key(data[:size]):
-        return -1
-    length = -(-size * 4 // 3)
-    before, at, _ = next(x for x in reversed(lines) if x[0] < length)
-    end = at + length - before
-    return -1 if LINE.match(text, end) else PADDING.match(text, end).end()
+    def __init__(self, text: str, start: int, size: int | None = None):
+        self.text, self.start = text, start
+        self.size = (len(text) - start) * 3 // 4 if size is None else size
+
+    def __len__(self) -> int:
+        return self.size
+
+    def __getitem__(self, at: int | slice) -> int | bytes:
+        first, end, _ = (slice(at, at + 1) if isinstance(at, int) else at).indices(self.size)
+        begin = first // 3
+        part = self.text[self.start + begin * 4 : self.start - (-end // 3) * 4].translate(PLAIN)
+        found = binascii.a2b_base64(part[: len(part) - (len(part) % 4 == 1)] + "=" * (-len(part) % 4))[first - begin * 3 : end - begin * 3]
+        return found[0] if isinstance(at, int) else found
+
+    def startswith(self, start: bytes) -> bool:
+        return self[: len(start)] == start
+
+
+class WrappedLines:
+    """Base64 that goes on from line to line, joined once for all places in it that look like the start of a key."""
+
+    def __init__(self, text: str):
+        self.text, self.until = text, -1
+
+    def key_end(self, start: int) -> int:
+        """The end of the key that starts at ``start``, the first letter of a line; -1 if there is none.
+
+        Its own length says how far it goes; its last character ends a line or word.
+        """
+        if start >= self.until:
+            self.places, self.sizes, parts, at = [], [0], [], start
+            while line := LINE.match(self.text, at):
+                self.places.append(at)
+                self.sizes.append(self.sizes[-1] + len(line[0]))
+                parts.append(line[0])
+                self.until = line.end()
+                gap = LINE_END.match(self.text, line.end())
+                at = gap.end() if gap else len(self.text)
+            self.joined = "".join(parts)
+        first = self.sizes[bisect_left(self.places, start)]
+        data = EncodedBytes(self.joined, first)
+        size = key_size(data)
+        if not 0 < size <= len(data) or not is_key(EncodedBytes(self.joined, first, size)):
+            return -1
+        last = first - (-size * 4 // 3)
+        line = bisect_left(self.sizes, last) - 1
+        end = self.places[line] + last - self.sizes[line]
+        return -1 if LINE.match(self.text, end) else PADDING.match(self.text, end).end()
+
+
+def covered(spans: list[tuple[int, int, int]], place: int) -> bool:
+    """Whether one of the spans, sorted and apart from each other, covers ``place``."""
+    before = bisect_right(spans, place, key=lambda s: s[0])
+    return before > 0 and place < spans[before - 1][2]
 
 
 def is_signed_header(part: str) -> bool:
@@ -148,21 +183,22 @@ def secret_spans(text: str) -> list[tuple[int, int, int]]:
     lower = text.lower()
     if any(word in lower for word in ASSIGN_WORDS):
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
-    keys = [(m.start(), 3, m.end()) for m in ARMOUR.finditer(text) if is_key(decoded(m[2]))]
+    if "eyJ" in text:
+        found += [(m.start(), 4, m.end()) for m in SIGNED.finditer(text) if is_signed_header(m[0].split(".")[0])]
+    framed = [(m.start(), 3, m.end()) for m in ARMOUR.finditer(text) if is_key(decoded(m[2]))]
+    wrapped, lines = [], WrappedLines(text)
     for m in KEY_START.finditer(text):
-        if not any(a <= m.start() < b for a, _, b in keys) and (end := wrapped_key_end(text, m.start())) > 0:
-            keys.append((m.start(), 3, end))
+        if not covered(framed, m.start()) and not covered(wrapped, m.start()) and (end := lines.key_end(m.start())) > 0:
+            wrapped.append((m.start(), 3, end))
+    found += framed + wrapped
     if max(map(len, text.split()), default=0) < SHORTEST:
-        return sorted(found + keys)
+        return sorted(found)
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     for m in ENCODED.finditer(text):
-        if not any(a <= m.start() < b for a, _, b in keys) and is_key(decoded(m[0])):
-            keys.append((m.start(), 3, m.end()))
-    found += keys
-    if "eyJ" in text:
-        found += [(m.start(), 4, m.end()) for m in SIGNED.finditer(text) if is_signed_header(m[0].split(".")[0])]
+        if not covered(framed, m.start()) and not covered(wrapped, m.start()) and is_key(decoded(m[0])):
+            found.append((m.start(), 3, m.end()))
     return sorted(found)
 
 
