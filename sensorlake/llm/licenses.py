@@ -3,8 +3,8 @@
 Every run of two words of every document is hashed and joined to the places where
 license templates have it. A place in a text minus the place in the template is a
 diagonal: a notice copied word for word puts all its hits on one, an edited notice on
-neighbouring ones. Hits are summed by diagonal, neighbours are merged, and spans
-that cover enough of a template are kept.
+neighbouring ones. Neighbouring diagonals are merged, and spans in which enough
+different places of a template are hit are kept.
 """
 
 from __future__ import annotations
@@ -102,18 +102,17 @@ def find_licenses(
         places = F.broadcast(places)
     grams = word_grams(documents).join(places, "gram", "left").where("template is not null or gram is null")
     document = ["document", "doc_id"]
-    diagonals = grams.groupBy(*document, "template", "size", (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.max("n_words").alias("n_words"), F.count("place").alias("hits"),
-        F.min("at").alias("first"), F.max("at").alias("last"),
-    )
-    is_phrase = F.col("template") < len(phrases)
+    is_phrase, diagonal = F.col("template") < len(phrases), F.col("at") - F.col("place")
     # An exact phrase is one diagonal; an edited notice is a run of near ones.
     order = Window.partitionBy(*document, "template").orderBy("diagonal")
-    apart = is_phrase | (F.col("diagonal") - F.lag("diagonal", 1, -(1 << 40)).over(order) > NEAR)
-    merged = (
-        diagonals.withColumn("apart", apart.cast("long")).withColumn("run", F.sum("apart").over(order))
-        .groupBy(*document, "template", "size", "run")
-        .agg(F.max("n_words").alias("n_words"), F.sum("hits").alias("hits"), F.min("first").alias("first"), F.max("last").alias("last"))
+    gap = F.col("diagonal") - F.lag("diagonal", 1, -(1 << 40)).over(order)
+    runs = grams.withColumn("diagonal", diagonal).withColumn("apart", (gap > F.when(is_phrase, 0).otherwise(NEAR)).cast("long"))
+    # A place of the template counts once, however often the text repeats its words.
+    places_hit = runs.withColumn("run", F.sum("apart").over(order)).groupBy(*document, "template", "size", "run", "place").agg(
+        F.max("n_words").alias("n_words"), F.min("at").alias("first"), F.max("at").alias("last")
+    )
+    merged = places_hit.groupBy(*document, "template", "size", "run").agg(
+        F.max("n_words").alias("n_words"), F.count("place").alias("hits"), F.min("first").alias("first"), F.max("last").alias("last")
     )
     cover = F.least(F.col("hits") / F.col("size"), F.lit(1.0))
     short = F.col("last") - F.col("first") < 2 * F.col("size")  # scattered hits are no notice
