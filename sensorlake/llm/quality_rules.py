@@ -98,16 +98,21 @@ def failed(m: Column) -> Column:
 def host_verdicts(rated: DataFrame, worst_rate: float = 0.5) -> DataFrame:
     """``(host, rate, bad_host, leeway)`` from rows of ``host`` and ``fails``.
 
-    The prior's mean and weight are those of a beta distribution with the mean and
-    variance of the hosts' rates, so hosts with few documents stay near the mean.
+    The prior is a beta distribution with the mean of all documents and the variance of the
+    hosts' rates beyond what chance adds to them, so hosts with few documents stay near the
+    mean. Hosts with one document tell nothing about that variance.
     A null host counts as a host of its own. ``leeway`` is the excess that documents of
     the host may have: near 1 without failures, less with each, and 0 from ``worst_rate``.
     """
     hosts = rated.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("fails").cast("long")).alias("bad"))
     rate = F.col("bad") / F.col("n")
-    seen = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("var")).first()
-    mean = seen.mean or 0.0
-    weight = max(mean * (1 - mean) / max(seen.var or 0.0, 1e-9) - 1, 1.0)
+    noise = F.try_divide(rate * (1 - rate), F.col("n") - 1)  # what chance alone adds to a host's rate
+    whole = hosts.agg(F.try_divide(F.sum("bad"), F.sum("n")).alias("mean")).first()
+    mean = whole.mean or 0.0
+    several = F.when(F.col("n") > 1, F.lit(1))
+    seen = hosts.agg(F.avg(several * (rate - mean) * (rate - mean)).alias("var"), F.avg(several * noise).alias("noise")).first()
+    between = max((seen.var or 0.0) - (seen.noise or 0.0), 1e-9)
+    weight = max(mean * (1 - mean) / between - 1, 1.0)
     shrunk = (F.col("bad") + mean * weight) / (F.col("n") + weight)
     leeway = F.when(F.col("bad_host"), 0.0).otherwise(1 - F.col("rate") / max(worst_rate, 1e-9))
     rated_hosts = hosts.select("host", shrunk.alias("rate"), (shrunk > worst_rate).alias("bad_host"))
