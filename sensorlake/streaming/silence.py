@@ -24,6 +24,7 @@ EARLY_MS = 3  # timers count whole milliseconds and end this much early; the exa
 EVENTS = "device string, silent_from long, resumed_at long, newest long"
 SILENCES = "device string, silent_from long, resumed_at long"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -64,12 +65,14 @@ class SilenceTracker(StatefulProcessor):
 
 
 def silent_devices(
-    spark: SparkSession, feed: str, out: str, checkpoint: str, max_silence_ms: int = WEEK_MS, max_files_per_trigger: int = 4
+    spark: SparkSession, feed: str, out: str, checkpoint: str, max_silence_ms: int = WEEK_MS, max_files_per_trigger: int = 4,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Take in the files that landed since the last run; return all silences so far.
 
     A device is silent if more than ``max_silence_ms`` pass after one of its good lines landed
-    without another. ``resumed_at`` is null as long as it stays silent.
+    without another. ``resumed_at`` is null as long as it stays silent. The first run fixes over
+    how many partitions the state is spread: ``state_partitions``, or the session's shuffle partitions.
     """
     lines = parse_source(landed_line_stream(spark, feed, max_files_per_trigger), "step_trainer")
     seen = lines.select(
@@ -81,12 +84,17 @@ def silent_devices(
         write_batch(batch.where("silent_from is not null").select("device", "silent_from", "resumed_at"), f"{out}/silences", batch_id)
         write_batch(batch.agg(F.max("newest").alias("newest")), f"{out}/clock", batch_id)
 
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)  # the store that keeps timers
+    settings = {STATE_STORE: ROCKSDB}  # the store that keeps timers
+    if state_partitions:
+        settings[SHUFFLE_PARTITIONS] = str(state_partitions)
+    before = {k: spark.conf.get(k) for k in settings}
     try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
         run_available(events, each_batch_once(handle), checkpoint)
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for k, v in before.items():
+            spark.conf.set(k, v)
     return current_silences(spark, out, max_silence_ms)
 
 
