@@ -2,7 +2,7 @@
 
 import pytest
 
-from sensorlake.plans import activity, consent, landing, motion, quality, release, training, zones
+from sensorlake.plans import activity, consent, motion, quality, release, training, zones
 from sensorlake.plans.sql import oracle_queries
 from tests.compare import assert_same
 
