@@ -26,8 +26,8 @@ from sensorlake.operators.graph import connected_components
 from sensorlake.sources.tables import read_table
 from sensorlake.workspace import saved
 
-BANDS, BAND = 28, 6  # pairs at a similarity of 0.8 share a band with a probability of 0.9998
-STEP = 24  # MinHash values compared at a time
+BANDS, BAND = 36, 5  # of pairs at a similarity of 0.8, six in ten million share no band
+STEP = 30  # MinHash values compared at a time
 #: Documents and shingles of a block; a group holds two blocks.
 BLOCK_ROWS, BLOCK_SHINGLES = 400, 1_000_000
 
