@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import epoch_ms_date, finite_axes, floor_to, magnitude
-from sensorlake.operators.joins import align_nearest, owner_pairs
+from sensorlake.operators.joins import align_nearest, distinct_keys, owner_pairs
 from sensorlake.operators.sessions import sessionize, tag_sessions
 from sensorlake.plans.zones import owner_aligned, zone_tables
 from sensorlake.sources import tables
@@ -23,8 +23,8 @@ AXES = ("x", "y", "z")
 # Table transformations -----------------------------------------------------
 
 
-def per_user_day(accel_trusted: DataFrame) -> DataFrame:
-    rows = accel_trusted.where(F.col("timestamp").isNotNull())
+def per_user_day(accel: DataFrame) -> DataFrame:
+    rows = accel.where(F.col("timestamp").isNotNull())
     return rows.groupBy("user", epoch_ms_date(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_readings"),
         F.min("timestamp").alias("first_ts"),
@@ -32,17 +32,17 @@ def per_user_day(accel_trusted: DataFrame) -> DataFrame:
     )
 
 
-def per_device_day(step_trusted: DataFrame) -> DataFrame:
-    rows = step_trusted.where(F.col("sensorreadingtime").isNotNull())
+def per_device_day(step: DataFrame) -> DataFrame:
+    rows = step.where(F.col("sensorreadingtime").isNotNull())
     return rows.groupBy("serialnumber", epoch_ms_date(F.col("sensorreadingtime")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_readings"),
         F.avg(F.col("distancefromobject").cast("double")).alias("avg_distance"),
     )
 
 
-def coverage(step_trusted: DataFrame) -> DataFrame:
+def coverage(step: DataFrame) -> DataFrame:
     t = F.col("sensorreadingtime")
-    return step_trusted.groupBy("serialnumber").agg(
+    return step.groupBy("serialnumber").agg(
         F.count(F.lit(1)).alias("n_readings"),
         F.min(t).alias("first_reading"),
         F.max(t).alias("last_reading"),
@@ -81,8 +81,8 @@ def distance_bins(step_trusted: DataFrame, width: int = 10) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n_readings"))
 
 
-def magnitude_stats(accel_trusted: DataFrame) -> DataFrame:
-    rows = accel_trusted.where(finite_axes(F.col("x"), F.col("y"), F.col("z"))).withColumn(
+def magnitude_stats(accel: DataFrame) -> DataFrame:
+    rows = accel.where(finite_axes(F.col("x"), F.col("y"), F.col("z"))).withColumn(
         "_m", magnitude(F.col("x"), F.col("y"), F.col("z"))
     )
     return rows.groupBy("user").agg(
@@ -94,9 +94,9 @@ def magnitude_stats(accel_trusted: DataFrame) -> DataFrame:
     )
 
 
-def anomaly_flags(accel_trusted: DataFrame, threshold: float = 4.0) -> DataFrame:
+def anomaly_flags(accel: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Readings whose magnitude lies more than ``threshold`` sample deviations from the user's mean."""
-    rows = accel_trusted.where(finite_axes(F.col("x"), F.col("y"), F.col("z"))).select(
+    rows = accel.where(finite_axes(F.col("x"), F.col("y"), F.col("z"))).select(
         "user", "timestamp", magnitude(F.col("x"), F.col("y"), F.col("z")).alias("magnitude")
     )
     stats = rows.groupBy("user").agg(F.avg("magnitude").alias("_mean"), F.stddev_samp("magnitude").alias("_sd"))
@@ -122,8 +122,8 @@ def approx_users_per_day(accel_landing: DataFrame, rsd: float = 0.01) -> DataFra
     )
 
 
-def approx_quantiles(step_trusted: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    rows = step_trusted.where(F.col("distancefromobject").isNotNull())
+def approx_quantiles(step: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    rows = step.where(F.col("distancefromobject").isNotNull())
     q = F.percentile_approx("distancefromobject", [0.5, 0.9, 0.99], accuracy)
     return rows.groupBy("serialnumber").agg(F.count(F.lit(1)).alias("n_values"), q.alias("_q")).select(
         "serialnumber",
@@ -236,14 +236,39 @@ def fanout_by_day(step_trusted: DataFrame, accel_trusted: DataFrame, curated: Da
 
 
 # Jobs ----------------------------------------------------------------------
+#
+# Summaries by user or device are made of all landed readings and gated afterwards.
+# The readings of a heavy user are then added up in many tasks before they meet; a
+# gate before the summary would bring them all to one.
+
+
+def gated(summary: DataFrame, key: str, customers: DataFrame, customer_key: str) -> DataFrame:
+    """The rows of ``summary`` whose key a customer has.
+
+    An inner join on distinct keys, as Spark moves a semi join below the summary.
+    """
+    keys = distinct_keys(customers, [customer_key]).withColumnRenamed(customer_key, "_key")
+    return summary.join(keys, F.col(key) == F.col("_key")).drop("_key")
+
+
+def of_consenting_users(by_user: DataFrame, t: dict[str, DataFrame]) -> DataFrame:
+    """The rows of a summary by ``user`` that belong to trusted customers."""
+    return gated(by_user, "user", t["customer_trusted"], "email")
+
+
+def of_curated_devices(by_device: DataFrame, t: dict[str, DataFrame]) -> DataFrame:
+    """The rows of a summary by ``serialnumber`` that belong to curated customers."""
+    return gated(by_device, "serialnumber", t["customer_curated"], "serialnumber")
 
 
 def daily_user_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return per_user_day(zone_tables(spark, folder)["accelerometer_trusted"])
+    t = zone_tables(spark, folder)
+    return of_consenting_users(per_user_day(t["accelerometer_landing"]), t)
 
 
 def device_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return per_device_day(zone_tables(spark, folder)["step_trainer_trusted"])
+    t = zone_tables(spark, folder)
+    return of_curated_devices(per_device_day(t["step_trainer_landing"]), t)
 
 
 def accelerometer_sessions(spark: SparkSession, folder: str, gap_ms: int = 60_000) -> DataFrame:
@@ -262,7 +287,8 @@ def step_trainer_sessions(spark: SparkSession, folder: str, gap_ms: int = 60_000
 
 
 def device_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return coverage(zone_tables(spark, folder)["step_trainer_trusted"])
+    t = zone_tables(spark, folder)
+    return of_curated_devices(coverage(t["step_trainer_landing"]), t)
 
 
 def owner_alignment_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,11 +301,13 @@ def distance_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def motion_magnitude_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return magnitude_stats(zone_tables(spark, folder)["accelerometer_trusted"])
+    t = zone_tables(spark, folder)
+    return of_consenting_users(magnitude_stats(t["accelerometer_landing"]), t)
 
 
 def motion_anomaly_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return anomaly_flags(zone_tables(spark, folder)["accelerometer_trusted"])
+    t = zone_tables(spark, folder)
+    return of_consenting_users(anomaly_flags(t["accelerometer_landing"]), t)
 
 
 def top_active_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,7 +319,8 @@ def approx_distinct_users_per_day(spark: SparkSession, folder: str) -> DataFrame
 
 
 def approx_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_quantiles(zone_tables(spark, folder)["step_trainer_trusted"])
+    t = zone_tables(spark, folder)
+    return of_curated_devices(approx_quantiles(t["step_trainer_landing"]), t)
 
 
 def aggregate_by_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,12 +335,12 @@ def aggregate_by_time_bucket(spark: SparkSession, folder: str, bucket_ms: int =
 
 def customer_balance_metrics(spark: SparkSession, folder: str) -> DataFrame:
     t = zone_tables(spark, folder)
-    return balance_metrics(owner_aligned(t["step_trainer_trusted"], t["accelerometer_trusted"], t["customer_curated"]))
+    return balance_metrics(owner_aligned(t["step_trainer_landing"], t["accelerometer_landing"], t["customer_curated"]))
 
 
 def weekly_balance_trend(spark: SparkSession, folder: str) -> DataFrame:
     t = zone_tables(spark, folder)
-    return weekly_trend(owner_aligned(t["step_trainer_trusted"], t["accelerometer_trusted"], t["customer_curated"]))
+    return weekly_trend(owner_aligned(t["step_trainer_landing"], t["accelerometer_landing"], t["customer_curated"]))
 
 
 def align_nearest_reading(spark: SparkSession, folder: str, max_gap_ms: int = 250) -> DataFrame:

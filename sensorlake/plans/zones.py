@@ -66,9 +66,13 @@ def machine_learning_curated(step_trusted: DataFrame, accel_trusted: DataFrame)
     return align_on_time(step_trusted, accel_trusted)
 
 
-def owner_aligned(step_trusted: DataFrame, accel_trusted: DataFrame, curated: DataFrame) -> DataFrame:
-    """Device readings paired with the phone readings of the device's own owners."""
-    return joins.align_on_owner_and_time(step_trusted, accel_trusted, owner_pairs(curated))
+def owner_aligned(step: DataFrame, accel: DataFrame, curated: DataFrame) -> DataFrame:
+    """Device readings paired with the phone readings of the device's own owners.
+
+    Landed and trusted readings give the same pairs, since every owner is a curated
+    customer. With landed ones Spark can split the readings of a heavy device.
+    """
+    return joins.align_on_owner_and_time(step, accel, owner_pairs(curated))
 
 
 def zone_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -205,4 +209,4 @@ def step_trainer_trusted_literal(spark: SparkSession, folder: str) -> DataFrame:
 def align_on_owner_and_time(spark: SparkSession, folder: str) -> DataFrame:
     """Device readings paired with their owners' phone readings at the same time."""
     t = zone_tables(spark, folder)
-    return owner_aligned(t["step_trainer_trusted"], t["accelerometer_trusted"], t["customer_curated"])
+    return owner_aligned(t["step_trainer_landing"], t["accelerometer_landing"], t["customer_curated"])

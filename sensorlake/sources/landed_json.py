@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorlake.schemas import SOURCE_COLUMNS
+from sensorlake.schemas import SOURCE_COLUMNS, SOURCE_EVENT_TIME
 from sensorlake.workspace import saved
 
 _INT_KINDS = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
@@ -107,7 +107,12 @@ def parse_landed_lines(
     keep = list(lines.columns if keep is None else keep)
     if line not in keep:
         raise ValueError(f"the kept columns must include {line!r}")
-    staged = lines.select(*keep)
+    return _evaluated(lines.select(*keep), first, typed)
+
+
+def _evaluated(lines: DataFrame, first: list[tuple[str, str]], typed: list[tuple[str, str]]) -> DataFrame:
+    """``lines`` with ``status`` and the typed columns of :func:`parse_expressions`."""
+    keep, staged = lines.columns, lines
     for alias, expr in first:
         staged = staged.withColumn(alias, F.expr(expr))
     staged = staged.select(*keep, "status", *[F.expr(e).alias(a) for a, e in typed])
@@ -161,23 +166,17 @@ def parse_all_sources(lines: DataFrame) -> DataFrame:
     ``event_time`` is the good line's timestamp, sensorreadingtime or
     lastupdatedate by source (null for bad or blank lines).
     """
-    from sensorlake.schemas import SOURCE_EVENT_TIME
-
-    keep = ["line_id", "source", "path", "line_number", "landed_at", "line"]
-    parts = []
+    statuses, times = [], []
     for source, columns in SOURCE_COLUMNS.items():
-        time_col = SOURCE_EVENT_TIME[source]
-        time_type = dict(columns)[time_col]
-        parsed = parse_landed_lines(
-            lines.where(F.col("source") == source), [(time_col, time_type)] + [
-                c for c in columns if c[0] != time_col
-            ], keep=keep
-        )
-        parts.append(parsed.select(*keep, "status", F.col(time_col).cast("bigint").alias("event_time")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        (*shape, (_, status)), typed = parse_expressions(columns)
+        statuses.append(f"WHEN '{source}' THEN {status}")
+        times.append(f"WHEN '{source}' THEN CAST({dict(typed)[SOURCE_EVENT_TIME[source]]} AS BIGINT)")
+    known = lines.where(F.col("source").isin(*SOURCE_COLUMNS))
+    return _evaluated(
+        known.select("line_id", "source", "path", "line_number", "landed_at", "line"),
+        [*shape, ("status", f"CASE source {' '.join(statuses)} END")],
+        [("event_time", f"CASE source {' '.join(times)} END")],
+    )
 
 
 def strict_load(lines: DataFrame, source: str) -> DataFrame:
