@@ -9,17 +9,18 @@ distributed passes.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions.columns import consents, finite_axes, magnitude
+from sensorlake.functions.columns import consents, finite_axes, floor_to, magnitude
 from sensorlake.operators import dedup
+from sensorlake.operators.graph import serial_email_components
 from sensorlake.operators.joins import align_on_owner_and_time, join_semi, owner_pairs
 from sensorlake.plans.zones import zone_tables
 from sensorlake.schemas import CONSENT
@@ -102,6 +103,53 @@ def motion_clusters(accel_trusted: DataFrame, k: int = 4, seed: int = 7) -> Data
         features.unpersist()
 
 
+def feature_windows(training: DataFrame, clusters: DataFrame, width_ms: int = 5000, step_ms: int = 2500) -> DataFrame:
+    """Means and deviations of distance and motion per device and window, and the data set each belongs to.
+
+    Windows start at every multiple of ``step_ms`` and hold their start but not their end.
+    Rows with a null or NaN measure are left out. ``clusters`` names the people behind each
+    serial (``serialnumber``, ``cluster_id``): a fifth of the clusters, chosen by a digest of
+    their name, is for tests, so no person is in both sets and none ever changes sides.
+    """
+    measures = {"distance": "distancefromobject", **{a: a for a in AXES}}
+    last = floor_to(F.col("sensorreadingtime"), step_ms)
+    starts = [last - k * step_ms for k in range(width_ms // step_ms)]
+    rows = training.where(F.col("distancefromobject").isNotNull() & finite_axes(F.col("x"), F.col("y"), F.col("z"))).select(
+        "serialnumber", F.explode(F.array(*starts)).alias("window_start"),
+        *[F.col(c).cast("double").alias(name) for name, c in measures.items()],
+    )
+    windows = rows.groupBy("serialnumber", "window_start").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        *[F.avg(m).alias(f"avg_{m}") for m in measures],
+        *[F.when(F.stddev_pop(m) < 1e-6, 0.0).otherwise(F.stddev_pop(m)).alias(f"std_{m}") for m in measures],
+    )
+    number = F.conv(F.substring(F.sha2("cluster_id", 256), 1, 8), 16, 10).cast("bigint")
+    sets = clusters.select("serialnumber", F.when(number % 10 < 2, "test").otherwise("train").alias("data_set"))
+    return windows.join(sets, "serialnumber")
+
+
+def step_examples(training: DataFrame, near_cm: int = 100) -> DataFrame:
+    """Motion readings with ``label`` 1 where the device sees an object (the foot) nearer than ``near_cm``."""
+    return training.where(
+        F.col("distancefromobject").isNotNull() & finite_axes(F.col("x"), F.col("y"), F.col("z"))
+    ).select(*step_inputs(), (F.col("distancefromobject") < near_cm).cast("double").alias("label"))
+
+
+def step_inputs() -> list[Column]:
+    """What the step detector looks at: the three axes and the size of the motion."""
+    return [*[F.col(a).cast("double").alias(a) for a in AXES], magnitude(F.col("x"), F.col("y"), F.col("z")).alias("magnitude")]
+
+
+def fit_steps(examples: DataFrame) -> PipelineModel:
+    """A logistic regression that tells steps from the phone's motion."""
+    return Pipeline(
+        stages=[
+            VectorAssembler(inputCols=AXES + ["magnitude"], outputCol="features"),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50),
+        ]
+    ).fit(examples)
+
+
 def step_model(training: DataFrame, near_cm: int = 100, seed: int = 11, test_fraction: float = 0.25) -> DataFrame:
     """Train a step detector and report its held-out quality (one row).
 
@@ -110,23 +158,11 @@ def step_model(training: DataFrame, near_cm: int = 100, seed: int = 11, test_fra
     three axes and the magnitude) is fitted on a random split and scored on the
     rest: accuracy, area under the ROC curve and the base rate of steps.
     """
-    rows = training.where(
-        F.col("distancefromobject").isNotNull() & finite_axes(F.col("x"), F.col("y"), F.col("z"))
-    ).select(
-        *[F.col(a).cast("double").alias(a) for a in AXES],
-        magnitude(F.col("x"), F.col("y"), F.col("z")).alias("magnitude"),
-        (F.col("distancefromobject") < near_cm).cast("double").alias("label"),
-    )
+    rows = step_examples(training, near_cm)
     train, test = rows.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=AXES + ["magnitude"], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50),
-        ]
-    )
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = pipeline.fit(train)
+        model = fit_steps(train)
         n_train = train.count()
     finally:
         train.unpersist()
@@ -160,6 +196,11 @@ def clean_training_table(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def training_feature_windows(spark: SparkSession, folder: str) -> DataFrame:
+    clusters = serial_email_components(tables.customer_landing(spark, folder))
+    return feature_windows(clean_training_table(spark, folder), clusters)
+
+
 def distance_from_motion_regression(spark: SparkSession, folder: str) -> DataFrame:
     return linear_fit(clean_training_table(spark, folder), "distancefromobject", AXES)
 

@@ -52,3 +52,15 @@ def test_step_model_learns_a_known_pattern(spark):
     got = training.step_model(rows).first()
     assert 0.4 < got["test_step_rate"] < 0.6
     assert got["test_accuracy"] > 0.9 and got["test_auc"] > 0.95
+
+
+def test_detected_steps_follow_the_model(spark):
+    """Made-up pairs: steps are those with a high x; a pair without an axis isn't judged."""
+    from sensorlake.streaming import steps
+    from sensorlake.streaming.pairs import PAIR_SCHEMA
+
+    near = [(k, k, k, "s", 50 if k % 2 else 200, float(k % 2), 0.5, 0.5) for k in range(200)]
+    pairs = spark.createDataFrame([*near, (200, 200, 200, "s", 50, None, 0.5, 0.5)], PAIR_SCHEMA)
+    model = training.fit_steps(training.step_examples(pairs))
+    found = steps.judged(pairs, model).collect()
+    assert len(found) == 200 and all(r.is_step == (r.distancefromobject == 50) == (r.probability > 0.5) for r in found)

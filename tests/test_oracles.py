@@ -2,7 +2,7 @@
 
 import pytest
 
-from sensorlake.plans import activity, consent, motion, quality, release, training, zones
+from sensorlake.plans import activity, consent, motion, quality, release, subject_access, training, zones
 from sensorlake.plans.sql import oracle_queries
 from tests.compare import assert_same
 
@@ -59,6 +59,8 @@ JOBS = {
     "align_nearest_reading": activity.align_nearest_reading,
     "weekly_balance_trend": activity.weekly_balance_trend,
     "clean_training_table": training.clean_training_table,
+    "training_feature_windows": training.training_feature_windows,
+    "subject_access_export": subject_access.subject_access_export,
     "sway_by_session": motion.sway_by_session,
     "regular_training_series": motion.regular_training_series,
 }
