@@ -35,10 +35,10 @@ def unleaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def documents_without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mark in place of each secret."""
-    found = secret_scan.find_secrets(docs)
-    return found.withColumns(
-        {"text": F.col("redacted_text"), "n_chars": F.length("redacted_text").cast(docs.schema["n_chars"].dataType)}
-    ).select(*docs.columns)
+    found = secret_scan.find_secrets(docs).withColumn("text", F.col("redacted_text"))
+    if "n_chars" in docs.columns:
+        found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return found.select(*docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
