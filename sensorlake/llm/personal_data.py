@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.rows import add_columns, texts_of
-from sensorlake.llm.secret_scan import spans_text
+from sensorlake.llm.secret_scan import count_of_kind, spans_text
 from sensorlake.sources.tables import read_table
 from sensorlake.workspace import saved
 
@@ -197,10 +197,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of every document: counts of the strict kinds, a digest of their spans, and all spans."""
     found = find_personal_data(read_table(spark, folder, "documents"))
-    counts = [
-        F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-        for k, name in enumerate(KINDS[:STRICT])
-    ]
+    counts = [count_of_kind(F.col("spans"), k).alias(f"n_{name}") for k, name in enumerate(KINDS[:STRICT])]
     strict = F.filter("spans", lambda s: s["kind"] < STRICT)
     return found.select(
         "doc_id",

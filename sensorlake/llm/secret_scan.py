@@ -240,6 +240,11 @@ def spans_text(spans: Column, kinds: tuple[str, ...]) -> Column:
     )
 
 
+def count_of_kind(spans: Column, kind: int) -> Column:
+    """How many of the spans are of one kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts of the pattern kinds, a digest of their spans, and all spans."""
     found = find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
