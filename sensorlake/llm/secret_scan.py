@@ -249,10 +249,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts of the pattern kinds, a digest of their spans, and all spans."""
     found = find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
     base = F.filter("secrets", lambda s: s["kind"] < len(PATTERN_KINDS))
-    counts = [
-        F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-        for k, name in enumerate(PATTERN_KINDS)
-    ]
+    counts = [count_of_kind(F.col("secrets"), k).alias(f"n_{name}") for k, name in enumerate(PATTERN_KINDS)]
     return found.select(
         "doc_id",
         *counts,
