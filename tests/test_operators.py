@@ -1,13 +1,14 @@
 """Operators checked against brute-force versions on small made-up rows."""
 
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import epoch_ms_date
 from sensorlake.functions.predicates import filter_python_predicate
-from sensorlake.operators import dedup
+from sensorlake.operators import dedup, joins
 from sensorlake.operators.graph import serial_email_components
 from sensorlake.operators.privacy import deidentify, drop_fields
 from sensorlake.operators.sessions import sessionize
@@ -144,3 +145,11 @@ def test_dates_of_times_out_of_range_are_null(spark):
     times = [(0,), (-1,), (1736121600000000000,), (-(1 << 63),), (None,)]
     got = spark.createDataFrame(times, "t bigint").select(epoch_ms_date(F.col("t")).cast("string"))
     assert [r[0] for r in got.collect()] == ["1970-01-01", "1969-12-31", None, None, None]
+
+
+def test_literal_join_makes_copies_in_stretches(spark, monkeypatch):
+    monkeypatch.setattr(joins, "COPIES_AT_ONCE", 3)
+    left = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), ("c", 3), (None, 4)], "k string, v int")
+    right = spark.createDataFrame([("a",)] * 7 + [("b",)] * 3 + [(None,)] * 2, "q string")
+    found = Counter(map(tuple, joins.join_semi(left, right, ["k"], ["q"], fanout=True).collect()))
+    assert found == {("a", 1): 14, ("b", 2): 3}
