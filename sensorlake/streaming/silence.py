@@ -1,109 +1,81 @@
 """Devices that stop sending, reported while they are still silent.
 
-Spark keeps one number per device, the landing time of its last good line, and a timer
-that ends when the device has been silent for too long. The timer follows the newest
-landing time of any line, so a silence is reported although nothing more comes from that
-device. Files must come in the order in which they landed.
+Each batch keeps one number per device, the landing time of its last good line, and saves
+the silences that its lines end. A device is still silent if the newest landing time of any
+line is too long after its last one, so a silence is reported although nothing more comes
+from that device. Files must come in the order in which they landed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from sensorlake.sources.catalog import read_batches, write_batch
+from sensorlake.functions.columns import floor_to
+from sensorlake.sources.catalog import BATCH_COLUMN, numbered_batches, read_batches, write_batch
 from sensorlake.sources.landed_json import STATUS_GOOD, parse_source
-from sensorlake.streaming.feeds import each_batch_once, landed_line_stream, run_available
+from sensorlake.streaming.feeds import landed_line_stream, run_available
 
 WEEK_MS = 7 * 86_400_000
-EARLY_MS = 3  # timers count whole milliseconds and end this much early; the exact test comes with the result
-EVENTS = "device string, silent_from long, resumed_at long, newest long"
+SEEN = "device string, first long, last long"
 SILENCES = "device string, silent_from long, resumed_at long"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-class SilenceTracker(StatefulProcessor):
-    """Turns the landing times of one device, in microseconds, into the beginnings and ends of its silences."""
-
-    def __init__(self, max_silence_ms: int):
-        self.max_silence_ms = max_silence_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.last = handle.getValueState("last", "landed long")
 
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
-        times = sorted({int(t) for part in rows for t in part["landed"].unique()})
-        events = [(key[0], None, None, times[-1])]
-        if key[0] is not None:  # lines without a device only move the clock
-            last = self.last.get()[0] if self.last.exists() else times[0]
-            for earlier, later in zip([last, *times], times, strict=False):
-                if later - earlier > self.max_silence_ms * 1000:
-                    events.append((key[0], earlier, later, later))
-            self.last.update((max(last, times[-1]),))
-            for timer in list(self.handle.listTimers()):
-                self.handle.deleteTimer(timer)
-            self.handle.registerTimer(max(last, times[-1]) // 1000 + self.max_silence_ms - EARLY_MS)
-        yield self.rows(events)
 
-    def handleExpiredTimer(self, key: tuple, timerValues: object, expiredTimerInfo: object) -> Iterator[pd.DataFrame]:
-        yield self.rows([(key[0], self.last.get()[0], None, None)])
-
-    def rows(self, events: list[tuple]) -> pd.DataFrame:
-        return pd.DataFrame(events, columns=["device", "silent_from", "resumed_at", "newest"]).astype(
-            {"silent_from": "Int64", "resumed_at": "Int64", "newest": "Int64"}
-        )
-
-    def close(self) -> None:
-        pass
+def ended_silences(seen: DataFrame, max_silence_ms: int) -> DataFrame:
+    """The silences between the stretches of time, ``first`` to ``last``, in which devices were seen."""
+    earlier = Window.partitionBy("device").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    return seen.withColumn("silent_from", F.max("last").over(earlier)).where(
+        F.col("first") - F.col("silent_from") > max_silence_ms * 1000
+    ).select("device", "silent_from", F.col("first").alias("resumed_at"))
 
 
 def silent_devices(
-    spark: SparkSession, feed: str, out: str, checkpoint: str, max_silence_ms: int = WEEK_MS, max_files_per_trigger: int = 4,
-    state_partitions: int | None = None,
+    spark: SparkSession, feed: str, out: str, checkpoint: str, max_silence_ms: int = WEEK_MS, max_files_per_trigger: int = 4
 ) -> DataFrame:
     """Take in the files that landed since the last run; return all silences so far.
 
     A device is silent if more than ``max_silence_ms`` pass after one of its good lines landed
-    without another. ``resumed_at`` is null as long as it stays silent. The first run fixes over
-    how many partitions the state is spread: ``state_partitions``, or the session's shuffle partitions.
+    without another. ``resumed_at`` is null as long as it stays silent.
     """
-    lines = parse_source(landed_line_stream(spark, feed, max_files_per_trigger), "step_trainer")
-    seen = lines.select(
-        F.when(F.col("status") == STATUS_GOOD, F.col("serialnumber")).alias("device"), F.unix_micros("landed_at").alias("landed"), "landed_at"
-    ).withWatermark("landed_at", "1 millisecond")
-    events = seen.groupBy("device").transformWithStateInPandas(SilenceTracker(max_silence_ms), EVENTS, "Append", "EventTime")
+    lines = landed_line_stream(spark, feed, max_files_per_trigger)
+    width = max(max_silence_ms * 1000, 1)  # no silence fits between two landings of one stretch
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where("silent_from is not null").select("device", "silent_from", "resumed_at"), f"{out}/silences", batch_id)
-        write_batch(batch.agg(F.max("newest").alias("newest")), f"{out}/clock", batch_id)
-
-    settings = {STATE_STORE: ROCKSDB}  # the store that keeps timers
-    if state_partitions:
-        settings[SHUFFLE_PARTITIONS] = str(state_partitions)
-    before = {k: spark.conf.get(k) for k in settings}
-    try:
-        for k, v in settings.items():
-            spark.conf.set(k, v)
-        run_available(events, each_batch_once(handle), checkpoint)
-    finally:
-        for k, v in before.items():
-            spark.conf.set(k, v)
+        device = F.when(F.col("status") == STATUS_GOOD, F.col("serialnumber")).alias("device")
+        landed = parse_source(batch, "step_trainer").select(device, F.unix_micros("landed_at").alias("landed"))
+        new = landed.groupBy("device", floor_to(F.col("landed"), width).alias("stretch")).agg(
+            F.min("landed").alias("first"), F.max("landed").alias("last")
+        ).drop("stretch").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_batch(new.agg(F.max("last").alias("newest")), f"{out}/clock", batch_id)
+            before = last_seen(spark, out, batch_id).select("device", F.col("last").alias("first"), "last")
+            seen = new.where("device is not null").unionByName(before)
+            write_batch(ended_silences(seen, max_silence_ms), f"{out}/silences", batch_id)
+            write_batch(seen.groupBy("device").agg(F.max("first").alias("first"), F.max("last").alias("last")), f"{out}/seen", batch_id)
+        finally:
+            new.unpersist()
+
+    run_available(lines, handle, checkpoint)
     return current_silences(spark, out, max_silence_ms)
 
 
+def last_seen(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """When each device was last seen, after the last batch or after the last one ``before`` a batch."""
+    clock = numbered_batches(spark, f"{out}/clock", "newest long")  # has a row for every batch
+    if before is not None:
+        clock = clock.where(F.col(BATCH_COLUMN) < before)
+    last = clock.agg(F.max(BATCH_COLUMN)).first()[0]
+    return numbered_batches(spark, f"{out}/seen", SEEN).where(F.col(BATCH_COLUMN) == F.lit(last)).drop(BATCH_COLUMN)
+
+
 def current_silences(spark: SparkSession, out: str, max_silence_ms: int = WEEK_MS) -> DataFrame:
     """One row per silence; one that has ended never changes, and each device has at most one that has not."""
     newest = read_batches(spark, f"{out}/clock", "newest long").agg(F.max("newest")).first()[0]
-    found = read_batches(spark, f"{out}/silences", SILENCES).groupBy("device", "silent_from").agg(F.max("resumed_at").alias("resumed_at"))
-    # A timer that ended a moment early may have named a silence that never came to be.
-    lasting = F.coalesce("resumed_at", F.lit(newest).cast("bigint")) - F.col("silent_from") > max_silence_ms * 1000
-    return found.where(lasting).select(
+    lasting = last_seen(spark, out).where(F.lit(newest).cast("bigint") - F.col("last") > max_silence_ms * 1000)
+    found = read_batches(spark, f"{out}/silences", SILENCES).unionByName(
+        lasting.select("device", F.col("last").alias("silent_from"), F.lit(None).cast("bigint").alias("resumed_at"))
+    )
+    return found.select(
         F.col("device").alias("serialnumber"), F.timestamp_micros("silent_from").alias("silent_from"), F.timestamp_micros("resumed_at").alias("resumed_at")
     )
