@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators.joins import owner_pairs
-from sensorlake.operators.series import on_grid, with_next
+from sensorlake.operators.series import dealt_by, on_grid, with_next
 from sensorlake.operators.sessions import tag_sessions
 from sensorlake.plans.zones import zone_tables
 
@@ -27,7 +27,7 @@ def sway(readings: DataFrame, gap_ms: int = 60_000) -> DataFrame:
     the next point is more than ``gap_ms`` away. The area is null with fewer than three points.
     """
     usable = readings.where(F.col("timestamp").isNotNull() & F.col("user").isNotNull() & finite(F.col("x")) & finite(F.col("y")))
-    points = usable.select("user", "timestamp", "x", "y").distinct().groupBy("user", "timestamp").agg(F.avg("x").alias("x"), F.avg("y").alias("y"))
+    points = dealt_by(usable.select("user", "timestamp", "x", "y"), "user", "timestamp").distinct().groupBy("user", "timestamp").agg(F.avg("x").alias("x"), F.avg("y").alias("y"))
     dx, dy = F.col("next.x") - F.col("x"), F.col("next.y") - F.col("y")
     steps = with_next(points, "user", "timestamp", gap_ms).withColumn("step", F.coalesce(F.sqrt(dx * dx + dy * dy), F.lit(0.0))).drop("next")
     spread = F.var_samp("x") * F.var_samp("y") - F.covar_samp("x", "y") * F.covar_samp("x", "y")

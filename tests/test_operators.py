@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import epoch_ms_date
 from sensorlake.functions.predicates import filter_python_predicate
-from sensorlake.operators import dedup, joins
+from sensorlake.operators import dedup, joins, series
 from sensorlake.operators.graph import serial_email_components
 from sensorlake.operators.privacy import deidentify, drop_fields
 from sensorlake.operators.sessions import sessionize
@@ -153,3 +153,8 @@ def test_literal_join_makes_copies_in_stretches(spark, monkeypatch):
     right = spark.createDataFrame([("a",)] * 7 + [("b",)] * 3 + [(None,)] * 2, "q string")
     found = Counter(map(tuple, joins.join_semi(left, right, ["k"], ["q"], fanout=True).collect()))
     assert found == {("a", 1): 14, ("b", 2): 3}
+
+
+def test_readings_of_one_person_are_shared_by_tasks(spark):
+    rows = series.dealt_by(spark.range(2000).select(F.lit("a").alias("user"), "id"), "user", "id")
+    assert rows.select(F.spark_partition_id()).distinct().count() > 100
