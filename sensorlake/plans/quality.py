@@ -9,6 +9,7 @@ from sensorlake.functions.columns import consents, withholds
 from sensorlake.operators import audit, dedup
 from sensorlake.operators.graph import serial_email_components
 from sensorlake.operators.joins import join_anti
+from sensorlake.operators.series import dealt_by
 from sensorlake.plans.zones import BUILT_TABLES, ZONE_OF, zone_tables
 from sensorlake.schemas import CONSENT
 from sensorlake.sources import tables
@@ -47,6 +48,7 @@ FUNNEL = [
 
 TRAINING = "machine_learning_curated"
 
+PARTS = 16
 _UNICODE_TRIM = r"^(?U)\s+|(?U)\s+$"
 
 
@@ -90,13 +92,16 @@ def before_consent(accel_trusted: DataFrame, trusted: DataFrame) -> DataFrame:
     starts = trusted.where(F.col("email").isNotNull()).groupBy(F.col("email").alias("user")).agg(
         F.min(CONSENT).alias("consent_start")
     )
-    per_time = accel_trusted.groupBy("user", "timestamp").agg(F.count(F.lit(1)).alias("_n"))
-    joined = per_time.join(starts, "user", "left_outer")
+    # Every user's readings are dealt into parts, so that a busy one is shared by several tasks.
+    part = F.pmod(F.coalesce("timestamp", F.lit(0)), F.lit(PARTS)).cast("int").alias("_part")
+    readings = dealt_by(accel_trusted.select("user", "timestamp", part), "user", "_part")
+    starts = starts.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
     before = F.col("timestamp").isNotNull() & (F.col("timestamp") < F.col("consent_start"))
-    return joined.groupBy("user").agg(
-        F.first("consent_start", ignorenulls=True).alias("consent_start"),
-        F.sum("_n").cast("bigint").alias("n_readings"),
-        F.coalesce(F.sum(F.when(before, F.col("_n"))), F.lit(0)).cast("bigint").alias("n_before"),
+    counted = readings.join(starts, ["user", "_part"], "left_outer").groupBy("user", "_part").agg(
+        F.max("consent_start").alias("consent_start"), F.count(F.lit(1)).alias("_n"), F.count_if(before).alias("_n_before")
+    )
+    return counted.groupBy("user").agg(
+        F.max("consent_start").alias("consent_start"), F.sum("_n").alias("n_readings"), F.sum("_n_before").alias("n_before")
     )
 
 
