@@ -45,7 +45,7 @@ def averaged(readings: DataFrame, key: str, time: str, values: list[str]) -> Dat
     usable = F.col(time).isNotNull() & F.col(key).isNotNull()
     for v in values:
         usable &= F.col(v).isNotNull() & ~F.isnan(F.col(v).cast("double"))
-    return readings.where(usable).select(key, time, *values).distinct().groupBy(key, time).agg(*[F.avg(v).alias(v) for v in values])
+    return dealt_by(readings.where(usable).select(key, time, *values), key, time).distinct().groupBy(key, time).agg(*[F.avg(v).alias(v) for v in values])
 
 
 def regular_series(step: DataFrame, phone: DataFrame, owners: DataFrame, step_ms: int = 100, max_gap_ms: int = 1000) -> DataFrame:
