@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import floor_to
+from sensorlake.operators.series import dealt_by
 from sensorlake.sources.catalog import DEFAULT_DATABASE, publish
 from sensorlake.workspace import fresh_dir
 
@@ -27,8 +28,8 @@ def clock_offsets(step: DataFrame, phone: DataFrame, owners: DataFrame, most_ms:
     device = times.join(owners, F.col("serialnumber") == F.col("owner_serial")).select(
         "owner_serial", "owner_email", "t", F.explode(F.array(stretch - width, stretch, stretch + width)).alias("stretch")
     )
-    near = phone.where("timestamp is not null").select(F.col("user").alias("owner_email"), F.col("timestamp").alias("p")).distinct()
-    near = near.withColumn("stretch", floor_to(F.col("p"), width))
+    near = phone.where("timestamp is not null").select(F.col("user").alias("owner_email"), F.col("timestamp").alias("p"))
+    near = dealt_by(near, "owner_email", "p").distinct().withColumn("stretch", floor_to(F.col("p"), width))
     distance = F.col("p") - F.col("t")
     votes = (
         device.join(near, ["owner_email", "stretch"]).where(F.abs(distance) <= most_ms)
