@@ -45,7 +45,7 @@ def _gate_stream(
 ) -> DataFrame:
     columns, table = SOURCE_COLUMNS[source], f"{source}_trusted"
     out, taken = zone_path(root, "trusted", table), zone_path(root, "landing", FILES_TAKEN)
-    keys = saved(keys, "gate-keys")
+    keys = saved(keys, "gate-keys").hint("merge")  # a broadcast in each batch would send all keys through Spark's driver
     lines = landed_line_stream(spark, feed, max_files_per_trigger).where(F.col("source") == source)
     parsed = parse_landed_lines(lines, columns, keep=LINE_KEEP)
     names = [n for n, _ in columns]
@@ -71,7 +71,7 @@ def trusted_emails(customers: DataFrame, root: str) -> DataFrame:
 
 def curated_serials(customers: DataFrame, accel_landing: DataFrame, root: str) -> DataFrame:
     """The serials whose device readings pass: those of consenting customers with phone readings."""
-    curated = customer_curated(without_erased(customer_trusted(customers), customers, root), accel_landing)
+    curated = customer_curated(without_erased(customer_trusted(customers), customers, root), accel_landing.hint("merge"))
     return curated.select("serialnumber").where(F.col("serialnumber").isNotNull()).dropDuplicates()
 
 

@@ -4,7 +4,8 @@ Every batch saves its readings that pass the consent gates, then pairs its devic
 readings with all phone readings so far and its phone readings with earlier device
 readings. So each pair is made once, by the batch that brings its second half,
 however far apart the two land. Of the earlier readings only the files whose times
-overlap the batch are read.
+overlap the batch are read. The joins ask for a merge of sorted readings: a broadcast
+would send a batch's readings, or the keys of all customers, through Spark's driver.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ PAIR_SCHEMA = (
 def paired(step: DataFrame, phone: DataFrame) -> DataFrame:
     """Device and phone readings of equal times, with the ids of their lines."""
     step, phone = step.withColumnRenamed("line_id", "step_line_id"), phone.withColumnRenamed("line_id", "phone_line_id")
-    return step.join(phone, F.col("sensorreadingtime") == F.col("timestamp")).select(
+    return step.hint("merge").join(phone, F.col("sensorreadingtime") == F.col("timestamp")).select(
         "step_line_id", "phone_line_id", "sensorreadingtime", "serialnumber", "distancefromobject", "x", "y", "z"
     )
 
@@ -75,7 +76,7 @@ def training_pairs(
             parsed = parse_source(batch, source).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 good, bad = split_parsed(parsed, source)
-                write_batch(join_semi(good, allowed, [key], [allowed_key]), zone_path(root, "trusted", f"{source}_passed"), batch_id)
+                write_batch(join_semi(good, allowed.hint("merge"), [key], [allowed_key]), zone_path(root, "trusted", f"{source}_passed"), batch_id)
                 write_batch(bad, zone_path(root, "quarantine", f"{source}_bad_lines"), batch_id)
             finally:
                 parsed.unpersist()

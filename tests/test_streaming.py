@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.sources import tables
 from sensorlake.sources.landed_json import ingest
-from sensorlake.streaming import incremental, live, upsert
+from sensorlake.streaming import incremental, live, pairs, upsert
 from sensorlake.plans.zones import customer_trusted
 from sensorlake.operators.joins import join_semi
 from sensorlake.operators.dedup import latest_customer_versions
@@ -136,3 +136,16 @@ def test_upsert_split_into_runs_equals_one_run(spark, odd):
     assert sorted(map(tuple, whole.select(*key).collect()), key=str) == sorted(
         map(tuple, parts.select(*key).collect()), key=str
     )
+
+
+def test_readings_and_gate_keys_are_not_broadcast(spark, tmp_path, capsys):
+    ids = spark.range(9)
+    step = ids.selectExpr("id line_id", "id sensorreadingtime", "'S' serialnumber", "1 distancefromobject")
+    phone = ids.selectExpr("id line_id", "id timestamp", "string(id) user", "0f x", "0f y", "0f z")
+    customers = ids.selectExpr("string(id) email", "string(id) serialnumber", "1L sharewithresearchasofdate", *[
+        f"string(id) {c}" for c in ("sharewithpublicasofdate", "birthday", "registrationdate", "customername", "lastupdatedate", "phone", "sharewithfriendsasofdate")
+    ])
+    pairs.paired(step, phone).explain()
+    incremental.curated_serials(customers, phone, str(tmp_path)).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 2 and "Broadcast" not in plans
