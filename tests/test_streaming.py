@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from sensorlake.sources import tables
 from sensorlake.sources.landed_json import ingest
 from sensorlake.streaming import incremental, live, pairs, upsert
+from sensorlake.streaming.feeds import landed_line_stream, run_available
 from sensorlake.plans.zones import customer_trusted
 from sensorlake.operators.joins import join_semi
 from sensorlake.operators.dedup import latest_customer_versions
@@ -149,3 +150,16 @@ def test_readings_and_gate_keys_are_not_broadcast(spark, tmp_path, capsys):
     incremental.curated_serials(customers, phone, str(tmp_path)).explain()
     plans = capsys.readouterr().out
     assert plans.count("SortMergeJoin") == 2 and "Broadcast" not in plans
+
+
+def test_lines_of_one_file_are_dealt_to_all_cores(spark, odd, tmp_path):
+    lines = tables.landing_lines(spark, odd)
+    lines.coalesce(1).write.parquet(f"{tmp_path}/feed")
+    sizes = []
+    run_available(
+        landed_line_stream(spark, f"{tmp_path}/feed"),
+        lambda batch, _: sizes.extend(r["count"] for r in batch.groupBy(F.spark_partition_id()).count().collect()),
+        f"{tmp_path}/checkpoint",
+    )
+    assert sum(sizes) == lines.count()
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) - min(sizes) <= 1
