@@ -177,7 +177,7 @@ def change_pairs(run: Run, gone: DataFrame) -> DataFrame:
     lost = gone.where("time is not null").select(F.col("time").alias(*time)).distinct()
     step, phone = (run.built(t).where(F.col(BATCH_COLUMN) <= BUILT_BATCH) for t in ("step_trainer_trusted", "accelerometer_trusted"))
     is_new = F.col(BATCH_COLUMN) == run.batch
-    again = paired(matching(step, lost, time), phone)
+    again = run.once("pairs-again", lambda: paired(matching(step, lost, time), phone))
     more = paired(step.where(is_new), phone).unionByName(paired(step.where(~is_new), phone.where(is_new)))
     columns, pairs = names(BUILT_COLUMNS[table]), run.built(table)
     fewer = run.once("lost-pairs", lambda: difference(matching(pairs, lost, time), again, columns).where("change < 0").agg(-F.sum("change")))
@@ -207,6 +207,12 @@ def clean_copies(run: Run, emails: DataFrame, devices: DataFrame) -> None:
             delete_keys(passed, keys, [key], path, [BATCH_COLUMN])
 
 
+def save_new_lines(run: Run, lines: DataFrame, taken: DataFrame) -> None:
+    """Save the lines of files not yet ``taken`` for the run, dealt evenly to as many files as there are cores to parse them."""
+    new = lines.select(*names(LANDED_LINE_COLUMNS)).join(taken, "path", "left_anti").select(*names(LANDED_LINE_COLUMNS))
+    new.repartition(run.spark.sparkContext.defaultParallelism).write.mode("overwrite").parquet(f"{run.folder}/lines")
+
+
 def take_lines(run: Run) -> None:
     """Save the run's lines as a batch of the landing tables; bad lines are set aside."""
     for source in SOURCE_COLUMNS:
@@ -231,11 +237,9 @@ def update_lake(
     run = Run(spark, root, database, done + 1)
     broken_off = exists(spark, f"{run.folder}/request/_SUCCESS")
     if not broken_off:
-        taken = read_batches(spark, taken_path, "path string")
         if lines is None:
             lines = spark.createDataFrame([], ddl(LANDED_LINE_COLUMNS))
-        new = lines.select(*names(LANDED_LINE_COLUMNS)).join(taken, "path", "left_anti").select(*names(LANDED_LINE_COLUMNS))
-        new.write.mode("overwrite").parquet(f"{run.folder}/lines")
+        save_new_lines(run, lines, read_batches(spark, taken_path, "path string"))
         if not everyone and run.lines().isEmpty():
             return dict.fromkeys(BUILT_TABLES, 0)
     request = run.once("request", lambda: spark.createDataFrame([(erase, everyone)], "erase boolean, everyone boolean"))

@@ -169,3 +169,14 @@ def test_gate_splits_a_heavy_user(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_new_lines_are_dealt_to_all_cores(spark, tmp_path):
+    run = upkeep.Run(spark, f"{tmp_path}/lake", "dealt_db", 1)
+    lines = spark.range(0, 4000, numPartitions=1).selectExpr(
+        "id line_id", "'accelerometer' source", "concat('f', id % 10) path", "int(id) line_number", "timestamp_seconds(id) landed_at", "'{}' line"
+    )
+    upkeep.save_new_lines(run, lines, spark.createDataFrame([("f3",)], "path string"))
+    sizes = [r["count"] for r in run.lines().groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 3600 and run.lines().where("path = 'f3'").isEmpty()
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 2 * min(sizes)
