@@ -141,7 +141,11 @@ def step_inputs() -> list[Column]:
 
 
 def fit_steps(examples: DataFrame) -> PipelineModel:
-    """A logistic regression that tells steps from the phone's motion."""
+    """A logistic regression that tells steps from the phone's motion.
+
+    Fitting passes over the examples several times, so those not kept in memory are saved first.
+    """
+    examples = examples if examples.is_cached else saved(examples, "step-examples")
     return Pipeline(
         stages=[
             VectorAssembler(inputCols=AXES + ["magnitude"], outputCol="features"),

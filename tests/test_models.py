@@ -64,3 +64,17 @@ def test_detected_steps_follow_the_model(spark):
     model = training.fit_steps(training.step_examples(pairs))
     found = steps.judged(pairs, model).collect()
     assert len(found) == 200 and all(r.is_step == (r.distancefromobject == 50) == (r.probability > 0.5) for r in found)
+
+
+def test_examples_are_made_once_for_fitting(spark):
+    from pyspark.sql import functions as F
+
+    made = spark.sparkContext.accumulator(0)
+
+    def label(n):
+        made.add(1)
+        return float(n % 2)
+
+    axes = [F.sin(F.col("id") * k).alias(a) for k, a in enumerate(["x", "y", "z", "magnitude"], 1)]
+    training.fit_steps(spark.range(50).select(*axes, F.udf(label, "double")("id").alias("label")))
+    assert made.value == 50
