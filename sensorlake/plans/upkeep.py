@@ -35,6 +35,7 @@ from sensorlake.sources.catalog import (
     part_key, read_batches, register_rows, register_table, saved_rows, write_batch, write_rows, zone_path,
 )
 from sensorlake.streaming.pairs import PAIR_SCHEMA, TABLE as LIVE_PAIRS
+from sensorlake.workspace import saved
 
 WHERE = [BATCH_COLUMN, PART_COLUMN]
 
@@ -83,6 +84,11 @@ class Run:
     def built(self, table: str) -> DataFrame:
         return saved_rows(self.spark, self.root, table)
 
+    def added(self, table: str) -> DataFrame:
+        """The rows that this run added to a built table; read from their own files only, so Spark knows how few they are."""
+        folder = f"{zone_path(self.root, ZONE_OF[table], table)}/{BATCH_COLUMN}={self.batch}"
+        return read_batches(self.spark, folder, ddl(BUILT_COLUMNS[table]))
+
     def change(self, table: str, gone: DataFrame, on: list[str], added: DataFrame | None = None) -> None:
         """Delete the rows of a built table that match ``gone``, then add rows as this run's batch."""
         path = zone_path(self.root, ZONE_OF[table], table)
@@ -175,16 +181,31 @@ def change_pairs(run: Run, gone: DataFrame) -> DataFrame:
     """
     table, time = "machine_learning_curated", ["sensorreadingtime"]
     lost = gone.where("time is not null").select(F.col("time").alias(*time)).distinct()
-    step, phone = (run.built(t).where(F.col(BATCH_COLUMN) <= BUILT_BATCH) for t in ("step_trainer_trusted", "accelerometer_trusted"))
-    is_new = F.col(BATCH_COLUMN) == run.batch
-    again = run.once("pairs-again", lambda: paired(matching(step, lost, time), phone))
-    more = paired(step.where(is_new), phone).unionByName(paired(step.where(~is_new), phone.where(is_new)))
+    step, phone = paired_tables(run)
+    again = run.once("pairs-again", lambda: paired(saved(matching(step, lost, time), "device-readings"), phone))
     columns, pairs = names(BUILT_COLUMNS[table]), run.built(table)
     fewer = run.once("lost-pairs", lambda: difference(matching(pairs, lost, time), again, columns).where("change < 0").agg(-F.sum("change")))
-    run.change(table, lost, time, again.unionByName(matching(more, lost, time, "left_anti")))
+    run.change(table, lost, time, again.unionByName(new_pairs(run, lost)))
     return fewer
 
 
+def new_pairs(run: Run, lost: DataFrame) -> DataFrame:
+    """The pairs that this run's new readings add at other times than those in ``lost``.
+
+    New readings are read on their own, so a whole table is not shuffled for a few of them
+    and not read for none.
+    """
+    step, phone = paired_tables(run)
+    new_step = matching(run.added("step_trainer_trusted"), lost, ["sensorreadingtime"], "left_anti")
+    new_phone = matching(run.added("accelerometer_trusted"), lost.withColumnRenamed("sensorreadingtime", "timestamp"), ["timestamp"], "left_anti")
+    return paired(new_step, phone).unionByName(paired(step.where(F.col(BATCH_COLUMN) != run.batch), new_phone))
+
+
+def paired_tables(run: Run) -> list[DataFrame]:
+    """The device and phone readings that the training table pairs: all but those that incremental runs appended."""
+    return [run.built(t).where(F.col(BATCH_COLUMN) <= BUILT_BATCH) for t in ("step_trainer_trusted", "accelerometer_trusted")]
+
+
 def paired(step: DataFrame, phone: DataFrame) -> DataFrame:
     return machine_learning_curated(step.select(*names(STEP_TRAINER_COLUMNS)), phone.select(*names(ACCELEROMETER_COLUMNS)))
 

@@ -113,6 +113,33 @@ def test_refresh_takes_each_file_once(spark, tmp_path):
         assert one.exceptAll(other).isEmpty() and other.exceptAll(one).isEmpty()
 
 
+def test_changes_at_shared_times_leave_what_a_full_build_gives(spark, tmp_path):
+    """Made-up lines: a and S1 withdraw while others have readings, also repeated ones and some without time, at the same times."""
+    start = dict(zip(["customer_landing", "accelerometer_landing", "step_trainer_landing"], fixture.frames(spark), strict=True))
+    phone = '{"user": "%s", "timestamp": %s, "x": 2.0, "y": 0.0, "z": 0.0}'
+    device = '{"sensorReadingTime": %s, "serialNumber": "%s", "distanceFromObject": 7}'
+    texts = [("customer", '{"email": "a@example.com", "serialNumber": "S1", "lastUpdateDate": 99999999999999}')]
+    texts += [("accelerometer", phone % (u, t)) for u in ("f@example.com", "a@example.com") for t in (1000, 1000, 2000, 3000, "null", 9000)]
+    texts += [("step_trainer", device % (t, s)) for s in ("S1", "S6") for t in (1000, 2000, 2000, "null", 9000)]
+    lines = spark.createDataFrame([(i, source, "new.json", i, None, text) for i, (source, text) in enumerate(texts)], ddl(LANDED_LINE_COLUMNS))
+    root, whole = f"{tmp_path}/changed", f"{tmp_path}/whole"
+    upkeep.start_lake(spark, start, root, "changed_db")
+    upkeep.erase_withdrawn_customers(spark, root, "changed_db")
+    report = upkeep.apply_lake_changes(spark, lines, root, "changed_db").collect()
+    assert all(r.n_after == r.n_before + r.n_added - r.n_removed for r in report)
+    assert {r.table_name: r.n_removed > 0 for r in report}["machine_learning_curated"]
+    upkeep.start_lake(spark, {t: spark.table(f"changed_db.{t}") for t in start}, whole, "full_db")
+    upkeep.erase_withdrawn_customers(spark, whole, "full_db")
+    for table in zones.BUILT_TABLES:
+        one, other = spark.table(f"changed_db.{table}"), spark.table(f"full_db.{table}")
+        assert one.exceptAll(other).isEmpty() and other.exceptAll(one).isEmpty(), table
+    # A run without readings of its own does not read the trusted tables to pair them.
+    upkeep.update_lake(spark, root, "changed_db", None, erase=False, everyone=True)
+    pairs = upkeep.new_pairs(upkeep.Run(spark, root, "changed_db", 3), spark.createDataFrame([], "sensorreadingtime bigint"))
+    assert pairs.collect() == []
+    assert "FileScan" not in pairs._jdf.queryExecution().executedPlan().executedPlan().toString()
+
+
 def test_erased_people_leave_no_row_in_any_file(spark, lake, tmp_path):
     folder, root, feed = lake
     start = {t: tables.read_landing(spark, folder, t) for t in ("customer_landing", "accelerometer_landing", "step_trainer_landing")}
