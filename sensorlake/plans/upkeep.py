@@ -89,10 +89,10 @@ class Run:
         folder = f"{zone_path(self.root, ZONE_OF[table], table)}/{BATCH_COLUMN}={self.batch}"
         return read_batches(self.spark, folder, ddl(BUILT_COLUMNS[table]))
 
-    def change(self, table: str, gone: DataFrame, on: list[str], added: DataFrame | None = None) -> None:
-        """Delete the rows of a built table that match ``gone``, then add rows as this run's batch."""
+    def change(self, table: str, gone: DataFrame, on: list[str], added: DataFrame | None = None, found: DataFrame | None = None) -> None:
+        """Delete the rows of a built table that match ``gone`` and lie where ``found`` says, if given; then add rows as this run's batch."""
         path = zone_path(self.root, ZONE_OF[table], table)
-        delete_keys(self.built(table), gone, on, path, WHERE)
+        delete_keys(self.built(table), gone, on, path, WHERE, found)
         if added is not None:
             write_rows(added.select(*names(BUILT_COLUMNS[table])), path, self.batch, part_key(table))
         register_rows(self.spark, self.root, table, self.database)
@@ -126,7 +126,7 @@ def apply_changes(run: Run, erase: bool, everyone: bool) -> dict[str, int]:
     if erase:
         withdrawn = run.once("withdrawn", lambda: matching(trusted, allowed_customers(trusted, mine), PERSON, "left_anti").select(*PERSON).distinct())
         write_batch(withdrawn, zone_path(run.root, "landing", ERASED), run.number)
-    trusted = without_erased(trusted, mine, run.root)
+    trusted = saved(without_erased(trusted, mine, run.root), "trusted-customers")
     table = run.built("customer_trusted")
     people = run.once("people", lambda: difference(matching(table, serials, ["serialnumber"]), trusted, PERSON))
     emails = run.once("emails", lambda: support(table, people, "email")).withColumnRenamed("email", "user")
@@ -157,17 +157,17 @@ def apply_changes(run: Run, erase: bool, everyone: bool) -> dict[str, int]:
 
 
 def change_readings(run: Run, source: str, keys: DataFrame, people: str, their_key: str) -> DataFrame:
-    """Change a trusted readings table; returns ``(time, n)`` of the readings that went away.
+    """Change a trusted readings table; returns ``(time, batch_id, part, n)`` of the readings that went away.
 
     ``keys`` are the users or devices that gained or lost their place in ``people``.
     """
     table, landing, time = f"{source}_trusted", f"{source}_landing", SOURCE_EVENT_TIME[source]
     key = keys.columns[0]
     lost, trusted = keys.where("not gained"), run.built(table)
-    gone = run.once(f"{source}-lost", lambda: matching(trusted, lost, [key]).groupBy(F.col(time).alias("time")).agg(F.count(F.lit(1)).alias("n")))
+    gone = run.once(f"{source}-lost", lambda: matching(trusted, lost, [key]).groupBy(F.col(time).alias("time"), *WHERE).agg(F.count(F.lit(1)).alias("n")))
     older = run.landing(landing).where(F.col(BATCH_COLUMN) < run.number)
     new = matching(older, keys.where("gained"), [key]).unionByName(run.landing(landing, new=True))
-    run.change(table, lost, [key], join_semi(new, run.built(people), [key], [their_key]))
+    run.change(table, lost, [key], join_semi(new, run.built(people), [key], [their_key]), gone)
     appended = run.built(table).where(F.col(BATCH_COLUMN) > BUILT_BATCH)  # incremental runs may have had the same files
     delete_keys(appended, run.lines().where(F.col("source") == source), ["line_id"], zone_path(run.root, "trusted", table), WHERE)
     run.spark.catalog.refreshTable(f"{run.database}.{table}")
@@ -183,9 +183,12 @@ def change_pairs(run: Run, gone: DataFrame) -> DataFrame:
     lost = gone.where("time is not null").select(F.col("time").alias(*time)).distinct()
     step, phone = paired_tables(run)
     again = run.once("pairs-again", lambda: paired(saved(matching(step, lost, time), "device-readings"), phone))
-    columns, pairs = names(BUILT_COLUMNS[table]), run.built(table)
-    fewer = run.once("lost-pairs", lambda: difference(matching(pairs, lost, time), again, columns).where("change < 0").agg(-F.sum("change")))
-    run.change(table, lost, time, again.unionByName(new_pairs(run, lost)))
+    old = matching(run.built(table), lost, time).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fewer = run.once("lost-pairs", lambda: difference(old, again, names(BUILT_COLUMNS[table])).where("change < 0").agg(-F.sum("change")))
+        run.change(table, lost, time, again.unionByName(new_pairs(run, lost)), old)
+    finally:
+        old.unpersist()
     return fewer
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sensorlake.operators.joins import join_semi
 from sensorlake.plans import landing, release, upkeep, zones
 from sensorlake.schemas import ACCELEROMETER_COLUMNS, CUSTOMER_COLUMNS, LANDED_LINE_COLUMNS, ddl, names
-from sensorlake.sources import tables
+from sensorlake.sources import catalog, tables
 from sensorlake.streaming import incremental
 from tests import fixture
 
@@ -207,3 +207,14 @@ def test_new_lines_are_dealt_to_all_cores(spark, tmp_path):
     sizes = [r["count"] for r in run.lines().groupBy(F.input_file_name()).count().collect()]
     assert sum(sizes) == 3600 and run.lines().where("path = 'f3'").isEmpty()
     assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 2 * min(sizes)
+
+
+def test_rows_already_found_are_not_searched_again(spark, tmp_path):
+    """Only the partitions given are rewritten, also one that loses all its rows."""
+    path = f"{tmp_path}/parts"
+    spark.createDataFrame([(1, 0), (2, 0), (1, 1), (1, 2)], "id int, part int").write.partitionBy("part").parquet(path)
+    table = spark.read.schema("id int, part int").parquet(path)
+    found = spark.createDataFrame([(0,), (0,), (1,)], "part int")
+    catalog.delete_keys(table, spark.createDataFrame([(1,)], "id int"), ["id"], path, ["part"], found)
+    left = spark.read.schema("id int, part int").parquet(path).collect()
+    assert sorted(tuple(r) for r in left) == [(1, 2), (2, 0)]
