align_with_clock_correction: hold less while counting clock distances

Symptom: With little memory, finding the clock offsets spilled to disk, as tasks sorted all counted distances to pick each owner's best and joined readings in few, large tasks.
Evidence: With 3.0 million landed phone readings, the tasks that joined readings held up to 214 MB and those that picked the best distance up to 218 MB. With about 0.3 GB of Spark memory for 6 cores, the job spilled 204 MB to disk (4,096 MB in memory).
Fix: The best distance is found as the largest of plain numbers, which needs no sort. Phone readings are dealt by owner and minute from the start, so they are shuffled once instead of twice and joined in at least 200 tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1371 -> 1069 s, shuffle 3.57 -> 3.15 GB, spill 0.76 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 63 -> 6 s, peak JVM execution memory of a task 1242 -> 537 MB; at 6 GB of input CPU 7696 -> 5883 s, shuffle 28.82 -> 25.30 GB, spill 5.76 -> 0.97 GB, read 5.53 -> 5.53 GB, longest task 94 -> 30 s, peak JVM execution memory of a task 3322 -> 3322 MB; with hot keys, at 1 GB of input CPU 1122 -> 909 s, shuffle 3.03 -> 2.67 GB, spill 0.56 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 46 -> 5 s, peak JVM execution memory of a task 1141 -> 504 MB.

@@ -29,16 +29,18 @@ def clock_offsets(step: DataFrame, phone: DataFrame, owners: DataFrame, most_ms:
         "owner_serial", "owner_email", "t", F.explode(F.array(stretch - width, stretch, stretch + width)).alias("stretch")
     )
     near = phone.where("timestamp is not null").select(F.col("user").alias("owner_email"), F.col("timestamp").alias("p"))
-    near = dealt_by(near, "owner_email", "p").distinct().withColumn("stretch", floor_to(F.col("p"), width))
+    near = dealt_by(near.withColumn("stretch", floor_to(F.col("p"), width)), "owner_email", "stretch").distinct()
     distance = F.col("p") - F.col("t")
     votes = (
         device.join(near, ["owner_email", "stretch"]).where(F.abs(distance) <= most_ms)
         .groupBy("owner_serial", "owner_email", distance.alias("offset")).agg(F.count(F.lit(1)).alias("n"))
     )
-    best = votes.groupBy("owner_serial", "owner_email").agg(
-        F.max(F.struct("n", "offset")).alias("high"), F.max(F.struct("n", (-F.col("offset")).alias("offset"))).alias("low")
-    )
-    offset = F.when(F.col("high.offset") == -F.col("low.offset"), F.col("high.offset"))
+    # As a number, votes weigh more than any distance. Of plain numbers Spark keeps the largest; structs it would sort first.
+    weight = 2 * most_ms + 1
+    score = F.col("n") * weight
+    best = votes.groupBy("owner_serial", "owner_email").agg(F.max(score + F.col("offset")).alias("high"), F.max(score - F.col("offset")).alias("low"))
+    only_one = (F.col("high") + F.col("low")) % weight == 0  # else the rest is how far the tied distances lie apart
+    offset = F.when(only_one, F.expr("(high - low) div 2"))
     return owners.join(best, ["owner_serial", "owner_email"], "left").select("owner_serial", "owner_email", offset.alias("offset_ms"))
 
 

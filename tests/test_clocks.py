@@ -34,3 +34,16 @@ def test_offsets_and_pairs(spark, tmp_path):
         if o == s and u == e and want[s, e] is not None and t is not None and p == t + want[s, e]
     )
     assert Counter(map(tuple, aligned.collect())) == expected
+
+
+def test_tied_distances_and_plan(spark):
+    """Ties leave a clock unjudged, wherever they lie; distances are counted and ranked without sorting them."""
+    device = {"one": [0, 1000, 1000], "tied": [0, 7], "far": [0], "edge": [100_000]}
+    phone = {"one": [-1, 999, 5000], "tied": [-60_000, -60_000, 60_007], "far": [60_001], "edge": [40_000]}
+    step = spark.createDataFrame([(t, s, 1) for s, times in device.items() for t in times], ddl(STEP_TRAINER_COLUMNS))
+    readings = spark.createDataFrame([(s, t, 0.0, 0.0, 0.0) for s, times in phone.items() for t in [*times, None]], ddl(ACCELEROMETER_COLUMNS))
+    owners = spark.createDataFrame([(s, s) for s in device], "owner_serial string, owner_email string")
+    offsets = clocks.clock_offsets(step, readings, owners)
+    assert {r.owner_serial: r.offset_ms for r in offsets.collect()} == {"one": -1, "tied": None, "far": None, "edge": -60_000}
+    assert "SortAggregate" not in offsets._jdf.queryExecution().executedPlan().toString()
+    assert dict(offsets.dtypes)["offset_ms"] == "bigint"
